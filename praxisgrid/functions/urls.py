@@ -100,3 +100,28 @@ def form_encode(c: Column | str) -> Column:
     ``+``, unreserved characters kept."""
     encoded = F.replace(F.url_encode(col(c)), F.lit("*"), F.lit("%2A"))
     return F.replace(encoded, F.lit("%7E"), F.lit("~"))
+
+
+# ---- the same rules in DuckDB SQL, for reference queries used by the tests ------------------
+
+_SQL_URL_PARTS = r"'^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?([^#]*))?'"
+
+
+def canonical_url_sql(u: str) -> str:
+    """DuckDB expression equal to ``canonical_url`` for the SQL column ``u``."""
+    v = f"regexp_replace({u}, '(?s)#.*$', '')"
+    q = f"regexp_extract({v}, {_SQL_URL_PARTS}, 5)"
+    params = (
+        f"list_transform(string_split({q}, '&'), lambda p: {{'n': split_part(p, '=', 1), "
+        f"'v': case when strpos(p, '=') > 0 then substr(p, strpos(p, '=') + 1) else '' end, 't': p}})"
+    )
+    return (
+        f"concat(lower(regexp_extract({v}, {_SQL_URL_PARTS}, 1)), lower(regexp_extract({v}, {_SQL_URL_PARTS}, 2)), "
+        f"regexp_extract({v}, {_SQL_URL_PARTS}, 3), case when {q} <> '' then '?' || "
+        f"array_to_string(list_transform(list_sort({params}), lambda s: s.t), '&') else '' end)"
+    )
+
+
+def request_key_sql(method: str = "method", url: str = "url", body: str = "body") -> str:
+    """DuckDB expression equal to ``request_key``."""
+    return f"concat({method}, ' ', {canonical_url_sql(url)}, ' ', coalesce({body}, ''))"
