@@ -22,10 +22,15 @@ from ..functions.text import col
 
 
 @pandas_udf(StringType())
-def _xhtml(html: pd.Series) -> pd.Series:
+def _repair(html: pd.Series) -> pd.Series:
     return markup.repair_series(html)
 
 
+# Marked non-deterministic so the optimizer never copies the call into a pushed-down
+# filter: each page is repaired exactly once per plan.
+_xhtml = _repair.asNondeterministic()
+
+
 def xhtml(html: Column | str) -> Column:
     """The page as well-formed XHTML under a ``<doc>`` root."""
     ship()
@@ -38,7 +43,7 @@ def _blocks_udf(block: markup.Block):
     def split(html: pd.Series) -> pd.Series:
         return markup.blocks_series(html, block)
 
-    return split
+    return split.asNondeterministic()
 
 
 def record_blocks(html: Column | str, block: markup.Block) -> Column:

@@ -94,6 +94,12 @@ class SiteSpec:
     block: Block | None = None
     unwrap: bool = False
     extras: tuple = field(default_factory=tuple)
+    reads: str | None = None
+
+    @property
+    def source(self) -> str:
+        """The capture ``site`` this spec reads (its own label unless ``reads`` is set)."""
+        return self.reads or self.site
 
 
 def _base(df: DataFrame) -> list[Column]:
@@ -103,8 +109,8 @@ def _base(df: DataFrame) -> list[Column]:
 def extract_site(captures: DataFrame, spec: SiteSpec, *stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run one site spec over captures; ``stages`` are later ``DataFrame -> DataFrame``
     steps (post-processing), applied with ``DataFrame.transform``."""
-    pages = ok_pages(captures, site=spec.site, kind=spec.kind).select(
-        "site", "page_id", "url", "meta", "fetched_at", "html"
+    pages = ok_pages(captures, site=spec.source, kind=spec.kind).select(
+        F.lit(spec.site).alias("site"), "page_id", "url", "meta", "fetched_at", "html"
     )
     if spec.unwrap:
         pages = pages.withColumn("html", P.unwrap_partial("html"))

@@ -1,0 +1,92 @@
+"""Keyed snapshot of the newest capture per request, kept as numbered versions.
+
+A version folder ``<path>/v=<n>`` holds two Parquet datasets: ``latest`` (one row per
+``request_key`` with the newest capture's page_id and fetched_at) and ``pages`` (the
+distinct ``(request_key, page_id)`` pairs seen, from which ``captures`` is counted).
+A merge reads the newest complete version, folds the new rows in with keyed
+aggregations and writes the next version; readers always see a complete version.
+
+Merging is idempotent and order-free: the newest capture is a max over
+``(fetched_at, page_id)`` and the page set is a set union, so merging the same rows
+again, or the same rows split into any batches, gives the same table.  A streaming
+job merges micro-batch ``b`` into version ``b + 1``, so a replayed batch rewrites the
+same version with the same content.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LATEST = "request_key string, site string, page_id bigint, fetched_at timestamp_ntz"
+PAGES = "request_key string, page_id bigint"
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    # -- versions ----------------------------------------------------------------------
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, p.getFileSystem(conf), p
+
+    def versions(self) -> list[int]:
+        """Complete versions (both datasets committed), ascending."""
+        jvm, fs, base = self._fs()
+        if not fs.exists(base):
+            return []
+        out = []
+        for st in fs.listStatus(base):
+            name = st.getPath().getName()
+            if not (st.isDirectory() and name.startswith("v=")):
+                continue
+            done = all(
+                fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/{part}/_SUCCESS"))
+                for part in ("latest", "pages")
+            )
+            if done:
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def _read(self, version: int | None, part: str, schema: str) -> DataFrame:
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/v={version}/{part}")
+
+    def current(self, below: int | None = None) -> int | None:
+        vs = [v for v in self.versions() if below is None or v < below]
+        return vs[-1] if vs else None
+
+    # -- merge and read ---------------------------------------------------------------
+    def merge(self, rows: DataFrame, version: int | None = None) -> int:
+        """Fold ``rows`` (``request_key, site, page_id, fetched_at``) into the newest
+        version below ``version`` and write ``version`` (default: newest + 1)."""
+        base = self.current(below=version)
+        if version is None:
+            version = 0 if base is None else base + 1
+        rows = rows.select("request_key", "site", "page_id", "fetched_at")
+        latest = (
+            self._read(base, "latest", LATEST)
+            .unionByName(rows)
+            .groupBy("request_key")
+            .agg(F.max_by(F.struct("site", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("r"))
+            .select("request_key", "r.site", "r.page_id", "r.fetched_at")
+        )
+        pages = self._read(base, "pages", PAGES).unionByName(rows.select("request_key", "page_id")).distinct()
+        target = f"{self.path}/v={version}"
+        latest.write.mode("overwrite").parquet(f"{target}/latest")
+        pages.write.mode("overwrite").parquet(f"{target}/pages")
+        return version
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """``(request_key, site, page_id, fetched_at, captures)`` of a version (newest by
+        default); empty before the first merge."""
+        v = self.current() if version is None else version
+        counts = self._read(v, "pages", PAGES).groupBy("request_key").agg(F.count(F.lit(1)).alias("captures"))
+        return self._read(v, "latest", LATEST).join(counts, "request_key").select(
+            "request_key", "site", "page_id", "fetched_at", "captures"
+        )
