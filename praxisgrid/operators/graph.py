@@ -22,11 +22,16 @@ from ..session import work_dir
 CHECKPOINT_EVERY = 4
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from that copy, so later
+    rounds neither recompute it nor carry its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+_cut = materialize
+
+
 def hop_counts(starts: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
     """``(node, hops)``: fewest edges from any start node, for nodes within ``max_depth``.
 

@@ -1,7 +1,8 @@
 """Near-duplicate pages by MinHash locality-sensitive hashing, verified exactly.
 
 A page's content is its set of word 5-shingles (whitespace tokens), each hashed to 64
-bits.  ``bands x rows`` MinHash values are computed with JVM expressions; pages that
+bits in the JVM.  ``bands x rows`` MinHash values are computed per set with numpy
+(multiply-add hashes modulo 2^64) in an Arrow-batched UDF; pages that
 agree on all values of at least one band become candidates (a keyed equi-join on
 ``(site, band, bucket)``), and every candidate pair is then verified with the exact
 Jaccard similarity of the two shingle sets.  The candidate probability for similarity
@@ -12,8 +13,12 @@ with probability about 0.06, so verification work stays proportional to true mat
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType
 
 SHINGLE = 5
 BANDS = 16
@@ -34,10 +39,37 @@ def shingle_set(text: Column, k: int = SHINGLE) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(t, i, k), " "))))
 
 
-def minhash_bands(shingles: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
-    """``bands`` bucket ids: each the hash of ``rows`` MinHash values of the set."""
-    mins = [F.array_min(F.transform(shingles, lambda x, i=i: F.xxhash64(x, F.lit(i)))) for i in range(bands * rows)]
-    return F.array(*[F.xxhash64(*mins[b * rows:(b + 1) * rows]) for b in range(bands)])
+# Multipliers and offsets of the hash family h_i(x) = a_i * x + c_i (mod 2^64), a_i odd,
+# drawn once from a fixed seed so every executor uses the same family.
+_RNG = np.random.default_rng(20240607)
+_A = (_RNG.integers(0, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64) * np.uint64(2)) + np.uint64(1)
+_C = _RNG.integers(0, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64)
+
+
+def band_keys(hashes: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> list[int]:
+    """MinHash signature of one shingle-hash set, folded into one key per band."""
+    x = hashes.astype(np.int64).view(np.uint64)
+    sig = (np.multiply.outer(_A, x) + _C[:, None]).min(axis=1).reshape(bands, rows)
+    keys = np.zeros(bands, dtype=np.uint64)
+    for j in range(rows):
+        keys = keys * np.uint64(1099511628211) + sig[:, j]
+    return keys.view(np.int64).tolist()
+
+
+@pandas_udf(ArrayType(LongType()))
+def _band_udf(sets: pd.Series) -> pd.Series:
+    with np.errstate(over="ignore"):
+        return sets.map(lambda s: band_keys(np.asarray(s, dtype=np.int64)) if s is not None and len(s) else [])
+
+
+def minhash_bands(shingles: Column) -> Column:
+    """``BANDS`` bucket keys per set (each folds ``ROWS`` MinHash values); computed with
+    numpy in Arrow batches, since one JVM expression per hash function would be a
+    128-lambda expression too large to compile."""
+    from .. import ship
+
+    ship()
+    return _band_udf.asNondeterministic()(shingles)
 
 
 def jaccard(a: Column, b: Column) -> Column:

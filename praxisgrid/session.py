@@ -21,6 +21,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Pages are 1-80 KB; keep Arrow batches near tens of MB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    # Repairing HTML in Python runs near 1 MB/s per core, so scan splits of 64 MB keep
+    # tasks around a minute; a 1 MB open cost lets small inputs still split into about
+    # one task per core instead of a few 4 MB chunks.
+    "spark.sql.files.maxPartitionBytes": str(64 * 1024 * 1024),
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
 }
 
 
