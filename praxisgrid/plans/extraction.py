@@ -26,7 +26,9 @@ def _site_records(spark: SparkSession, root: str, spec: S.SiteSpec) -> DataFrame
 
 
 def _accepted(spark: SparkSession, root: str, spec: S.SiteSpec) -> DataFrame:
-    return S.accepted(_site_records(spark, root, spec))
+    # Copies of a page are identical, so rejects are dropped before the copy-removing
+    # shuffle rather than after it.
+    return S.one_per_record(S.accepted(S.extract_site(captures(spark, root), spec)))
 
 
 # ---- the six site extractors ----------------------------------------------------------------
