@@ -242,3 +242,16 @@ def test_load_captures_partition(spark, duck, data_root):
     assert res.repeated_rows.first().repeated_rows == total - distinct
     for pid, reason in bad.items():
         assert reason in {"status", "empty", "truncated"}
+
+
+def test_site_partitioned_store_gives_same_records(spark, data_root):
+    from praxisgrid.operators.directory import store_captures
+    from praxisgrid.plans import extraction as X
+    from praxisgrid.sources.tables import captures
+
+    out = tempfile.mkdtemp(prefix="store-")
+    store_captures(captures(spark, data_root), f"{out}/captures.parquet")
+    plan = X.extract_bremen_physicians(spark, out)
+    scan = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in scan and "bremen" in scan
+    assert rows_of(plan) == rows_of(X.extract_bremen_physicians(spark, data_root))
