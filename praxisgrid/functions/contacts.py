@@ -60,3 +60,12 @@ def labeled_phones(lines: Column, labels: list[str]) -> Column:
         return cond
 
     return F.transform(F.filter(lines, keep), lambda x: F.split_part(x, F.lit(":"), F.lit(2)))
+
+
+def split_address(town_line: Column | str) -> Column:
+    """``struct(postal_code, city)`` from a ``<postal code> <town>`` line: a leading run
+    of digits is the postal code (kept as text), the rest, trimmed, the town."""
+    c = col(town_line)
+    postal = F.regexp_extract(c, r"^\s*([0-9]{4,5})(?:\s|$)", 1)
+    city = F.regexp_replace(F.regexp_replace(c, r"^\s*[0-9]{4,5}(?:\s+|$)", ""), r"(?U)^\s+|\s+$", "")
+    return F.struct(F.nullif(postal, F.lit("")).alias("postal_code"), F.nullif(city, F.lit("")).alias("city"))

@@ -13,7 +13,7 @@ site's own extra columns, and an ``errors`` array; a record is accepted when it
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -109,8 +109,10 @@ def _base(df: DataFrame) -> list[Column]:
 def extract_site(captures: DataFrame, spec: SiteSpec, *stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run one site spec over captures; ``stages`` are later ``DataFrame -> DataFrame``
     steps (post-processing), applied with ``DataFrame.transform``."""
-    pages = ok_pages(captures, site=spec.source, kind=spec.kind).select(
-        F.lit(spec.site).alias("site"), "page_id", "url", "meta", "fetched_at", "html"
+    pages = P.spread(
+        ok_pages(captures, site=spec.source, kind=spec.kind).select(
+            F.lit(spec.site).alias("site"), "page_id", "url", "meta", "fetched_at", "html"
+        )
     )
     if spec.unwrap:
         pages = pages.withColumn("html", P.unwrap_partial("html"))
@@ -530,10 +532,101 @@ BAYERN = SiteSpec(
 SITES = {s.site: s for s in (BADEN, BAYERN, BERLIN, BRANDENBURG, BREMEN, HAMBURG)}
 
 
-def extract_sites(captures: DataFrame, sites: list[str] | None = None) -> DataFrame:
-    """All records of the chosen sites in the unified layout (U1's input)."""
-    frames = [extract_site(captures, SITES[s]).select(*RECORD_COLUMNS) for s in (sites or list(SITES))]
+def extract_sites(captures: DataFrame, sites: list[str] | None = None, repair: bool = False) -> DataFrame:
+    """All records of the chosen sites in the unified layout; ``repair`` applies the
+    corrected readings."""
+    specs = site_specs(repair)
+    frames = [extract_site(captures, specs[s]).select(*RECORD_COLUMNS) for s in (sites or list(specs))]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ---- corrected readings (repair=True) -----------------------------------------------------------
+#
+# By default the extractors keep each directory's established reading rules.  With
+# ``repair=True`` a stage appended after a site's own stages corrects the known slips:
+# whole-token person markers and plain-URL websites (Bayern), link classification by
+# the link itself and digit-preserving LANR and trimmed phones (Baden), the whole town
+# name (Brandenburg), a separator before the postal line, optional remarks and a
+# label-matched website (Hamburg).
+
+_ORG_TOKENS = ["KfH", "GmbH", "AG", "Institute", "Inst", "Inst.", "gGmbH", "MVZ", "Klinik", "Hospital", "hospital"]
+
+
+def _baden_repair(c):
+    links = c("links")
+
+    def is_site(x):
+        return x.contains("http") | F.lower(x).startswith("www.")
+
+    websites = F.filter(links, is_site)
+    emails = F.transform(F.filter(links, lambda x: ~is_site(x)), C.decode_email)
+    digits = T.clean_text(F.split_part(c("lanr_line"), F.lit(":"), F.lit(2)))
+    phones = T.drop_blank(F.transform(C.labeled_phones(c("numbers"), ["Telefon", "Telefax", "Mobil"]), T.strip_ws))
+    return {
+        "email_list": emails,
+        "website_list": websites,
+        "email": T.join_values(emails),
+        "website": T.join_values(websites, " "),
+        "lanr": F.when(digits.rlike("^[0-9]+$"), digits),
+        "phone": T.join_values(phones),
+    }
+
+
+def _bayern_repair(c):
+    name = c("name")
+    toks = F.split(T.strip_ws(name), r"(?U)\s+")
+    titled = F.exists(toks, lambda t: t.rlike(r"^(Dr|Prof|Dipl)([.\-]|$)"))
+    org = F.exists(toks, lambda t: F.regexp_replace(t, r"[.,;:]+$", "").isin(_ORG_TOKENS))
+    person = F.when(name.isNull(), F.lit(None)).when(titled, True).when(org, False).otherwise(True)
+    names = T.split_name(name)
+    sites = F.transform(F.filter(c("links"), lambda x: x.contains("http")), lambda x: F.split_part(x, F.lit(";"), F.lit(1)))
+    return {
+        "is_person": person,
+        "first_name": F.when(person, names["first"]),
+        "last_name": F.when(person, names["last"]),
+        "website": T.join_values(sites),
+    }
+
+
+def _brandenburg_repair(c):
+    contact = c("contact")
+    return {"address": F.concat(F.get(contact, 2), F.lit(", "), F.get(contact, 3), F.lit(", Germany"))}
+
+
+def _hamburg_repair(c):
+    head = c("head")
+    return {
+        "address": F.concat(F.get(head, 1), F.lit(", "), F.get(head, 2), F.lit(", Germany")),
+        "website": F.when(F.exists(head, lambda x: x.contains("Internet")), c("head_link")),
+    }
+
+
+def _hamburg_repair_rejects(c):
+    return {
+        "bad_site_key": c("aid").isNull() | c("pid").isNull(),
+        "short_head": F.size(c("head")) < 3,
+        "short_name": T.token_count(c("full_name")) < 2,
+    }
+
+
+_REPAIRS = {
+    "baden": (_baden_repair, None),
+    "bayern": (_bayern_repair, None),
+    "brandenburg": (_brandenburg_repair, None),
+    "hamburg": (_hamburg_repair, _hamburg_repair_rejects),
+}
+
+
+def repaired(spec: SiteSpec) -> SiteSpec:
+    """The spec with its corrections applied (unchanged for sites without any)."""
+    stage, rejects = _REPAIRS.get(spec.site, (None, None))
+    if stage is None:
+        return spec
+    return replace(spec, derive=spec.derive + (stage,), rejects=rejects or spec.rejects)
+
+
+def site_specs(repair: bool = False) -> dict[str, SiteSpec]:
+    return {name: (repaired(s) if repair else s) for name, s in SITES.items()}

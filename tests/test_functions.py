@@ -84,3 +84,18 @@ def test_assign_ids_is_gap_free_and_order_free(spark):
     for parts in (1, 3):
         got = sorted(tuple(r) for r in D.assign_ids(df.repartition(parts), ["page_id"], "n", bucket_size=4).collect())
         assert got == [("a", 1, 1), ("a", 3, 2), ("a", 5, 3), ("a", 9, 4), ("b", 2, 1), ("b", 7, 2)]
+
+
+def test_split_address(spark):
+    got = one(spark, C.split_address("s"), " 04000 Bad Teststadt ")
+    assert (got.postal_code, got.city) == ("04000", "Bad Teststadt")
+    got = one(spark, C.split_address("s"), "Teststadt")
+    assert (got.postal_code, got.city) == (None, "Teststadt")
+
+
+def test_collect_ordered(spark):
+    from praxisgrid.operators.pages import collect_ordered
+
+    df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 5, "z"), (1, 3, "c")], "k int, pos int, v string")
+    got = {r.k: r.v for r in collect_ordered(df, ["k"], "pos", "v").collect()}
+    assert got == {1: ["a", "b", "c"], 2: ["z"]}

@@ -121,3 +121,34 @@ def test_hamburg_one_physician_two_practices(spark):
     assert sorted(r.SitePrimaryKey for r in phys) == ["606", "606"]
     assert sorted(r.LocationID for r in locs) == [707, 708]
     assert sorted(r.GeneratedID for r in phys) == [1, 2]
+
+
+def test_repaired_readings(spark):
+    rows = [
+        PG.capture(1, "baden", "list", "http://baden.example/index.php?offset=0", PG.BADEN),
+        PG.capture(2, "bayern", "list", "https://bayern.example/suchergebnisse.htm?page=1", PG.BAYERN),
+        PG.capture(4, "brandenburg", "detail", "https://brandenburg.example/ases.jsf", PG.BRANDENBURG),
+        PG.capture(7, "hamburg", "detail", "http://hamburg.example/arzt/AID/606/PID/707",
+                   PG.HAMBURG.replace("<tr><td>Zusatz/Bereich</td><td>Schlafmedizin</td></tr>", "")),
+    ]
+    cap = PG.captures_df(spark, rows)
+    got = {r.page_id: r for r in S.one_per_record(S.extract_sites(cap, repair=True)).collect()}
+    assert (got[1].lanr, got[1].phone) == ("012345601", "0000 11, 0000 12")
+    assert got[2].website == "http://a.example, http://c.example"
+    bayern = S.extract_site(cap, S.repaired(S.BAYERN)).first()
+    assert (bayern.is_person, bayern.first_name) == (False, None)
+    assert got[4].address == "Testweg 4, 04000 Bad Teststadt, Germany"
+    assert (got[7].address, got[7].remarks, got[7].errors) == ("Testweg 6, 20000 Hamburg, Germany", None, [])
+    default = {r.page_id: r for r in S.one_per_record(S.extract_sites(cap)).collect()}
+    assert default[7].errors == ["no_remarks"]
+
+
+def test_repaired_person_markers(spark):
+    from praxisgrid.functions import text as T
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("Anna Muster-Probe",), ("Klinik Dresden GmbH",), ("Dr. Anna Muster-Probe",)], "name string")
+    repaired = S.repaired(S.BAYERN).derive[-1]
+    got = [r.p for r in df.select(repaired(F.col)["is_person"].alias("p")).collect()]
+    assert got == [True, False, True]
+    assert [r.p for r in df.select(T.is_person("name").alias("p")).collect()] == [False, True, True]
