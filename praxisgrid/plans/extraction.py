@@ -318,3 +318,39 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
 def load_captures(spark: SparkSession, root: str) -> DataFrame:
     """Valid captures, each page once, with columns unchanged (see ``directory.load``)."""
     return D.load_captures(captures(spark, root)).valid
+
+
+# Result records a full list page holds on each site; fewer means the last page of a
+# search or a page that was cut off.
+LIST_PAGE_SIZE = {"baden": 20, "bayern": 25}
+
+
+def list_page_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Per Baden and Bayern list page: result blocks found, accepted records and whether
+    the page is short of a full page while its pager still offers a next page (a sign
+    of a cut-off capture).  One extraction pass gives both counts."""
+    from ..operators import discovery as G
+
+    cap = captures(spark, root)
+    frags = S.one_per_record(S.extract_sites(cap, ["baden", "bayern"]))
+    counts = frags.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("record_count"), F.count(F.when(F.size("errors") == 0, 1)).alias("accepted")
+    )
+    pages = ok_pages(cap, site=["baden", "bayern"], kind="list").select("page_id", "site", "url").dropDuplicates(["page_id"])
+    continues = G.next_page_baden(cap).select("page_id").unionByName(G.next_page_bayern(cap).select("page_id"))
+    size = F.when(F.col("site") == "baden", LIST_PAGE_SIZE["baden"]).otherwise(LIST_PAGE_SIZE["bayern"])
+    has_next = F.coalesce("has_next", F.lit(False))
+    record_count = F.coalesce("record_count", F.lit(0))
+    return (
+        pages.join(counts, "page_id", "left")
+        .join(continues.withColumn("has_next", F.lit(True)), "page_id", "left")
+        .select(
+            "page_id",
+            "site",
+            "url",
+            record_count.cast("int").alias("record_count"),
+            F.coalesce("accepted", F.lit(0)).alias("accepted"),
+            has_next.alias("has_next"),
+            ((record_count < size) & has_next).alias("short_with_next"),
+        )
+    )

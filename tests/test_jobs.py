@@ -255,3 +255,14 @@ def test_site_partitioned_store_gives_same_records(spark, data_root):
     scan = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in scan and "bremen" in scan
     assert rows_of(plan) == rows_of(X.extract_bremen_physicians(spark, data_root))
+
+
+def test_added_reports_agree_with_their_parts(spark, data_root):
+    yield_rows = {r.page_id: r.record_count for r in extraction.list_page_yield(spark, data_root).collect()}
+    counts = {r.page_id: r.record_count for r in extraction.split_list_records(spark, data_root).collect()}
+    assert yield_rows == counts
+    reasons = directory.reject_reasons_by_site(spark, data_root).collect()
+    rejects = extraction.quarantine_rejects(spark, data_root).collect()
+    assert sum(r.fragments for r in reasons) == sum(len(r.errors) for r in rejects)
+    completeness = {r.site: r.physicians for r in directory.physician_contact_completeness(spark, data_root).collect()}
+    assert {r.site: r.accepted for r in reasons} == {s: completeness[s] for s in {r.site for r in reasons}}
