@@ -1,16 +1,20 @@
-"""Keyed snapshot of the newest capture per request, kept as numbered versions.
-
-A version folder ``<path>/v=<n>`` holds two Parquet datasets: ``latest`` (one row per
-``request_key`` with the newest capture's page_id and fetched_at) and ``pages`` (the
-distinct ``(request_key, page_id)`` pairs seen, from which ``captures`` is counted).
-A merge reads the newest complete version, folds the new rows in with keyed
-aggregations and writes the next version; readers always see a complete version.
-
-Merging is idempotent and order-free: the newest capture is a max over
-``(fetched_at, page_id)`` and the page set is a set union, so merging the same rows
-again, or the same rows split into any batches, gives the same table.  A streaming
-job merges micro-batch ``b`` into version ``b + 1``, so a replayed batch rewrites the
-same version with the same content.
+"""Keyed snapshot of the newest capture per request: a compacted base plus deltas.
+
+Layout under the table folder:
+
+* ``deltas/d=<n>/latest`` and ``deltas/d=<n>/pages``: what one merge contributed, the
+  newest capture per ``request_key`` and the distinct ``(request_key, page_id)`` pairs
+  of the merged rows;
+* ``base/upto=<n>/latest`` and ``base/upto=<n>/pages``: everything of deltas ``<= n``
+  folded together by ``compact()``.
+
+A merge costs only the size of its input: it writes one delta.  Reading folds the
+newest base with the deltas after it, a keyed ``max_by`` over ``(fetched_at,
+page_id)`` and a distinct count of pages, both partially aggregated before the shuffle.
+Because the fold is a maximum and a set union, merging the same rows again, or the same
+rows in any split, gives the same table; a streaming job writes batch ``b`` as delta
+``b``, so a replayed batch replaces its own delta.  Nothing is ever deleted: compaction
+writes a new base and older folders stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -22,71 +26,89 @@ LATEST = "request_key string, site string, page_id bigint, fetched_at timestamp_
 PAGES = "request_key string, page_id bigint"
 
 
+def newest_per_key(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("request_key")
+        .agg(F.max_by(F.struct("site", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("r"))
+        .select("request_key", "r.site", "r.page_id", "r.fetched_at")
+    )
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    # -- versions ----------------------------------------------------------------------
-    def _fs(self):
+    # -- folder listing ----------------------------------------------------------------
+    def _numbered(self, sub: str, prefix: str) -> list[int]:
+        """Numbers of the complete folders ``<sub>/<prefix><n>`` (both parts committed)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, p.getFileSystem(conf), p
-
-    def versions(self) -> list[int]:
-        """Complete versions (both datasets committed), ascending."""
-        jvm, fs, base = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
+        fs = base.getFileSystem(conf)
         if not fs.exists(base):
             return []
         out = []
         for st in fs.listStatus(base):
             name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("v=")):
-                continue
-            done = all(
-                fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}/{part}/_SUCCESS"))
-                for part in ("latest", "pages")
-            )
-            if done:
-                out.append(int(name[2:]))
+            if st.isDirectory() and name.startswith(prefix):
+                done = all(
+                    fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}/{name}/{part}/_SUCCESS"))
+                    for part in ("latest", "pages")
+                )
+                if done:
+                    out.append(int(name[len(prefix):]))
         return sorted(out)
 
-    def _read(self, version: int | None, part: str, schema: str) -> DataFrame:
-        if version is None:
+    def deltas(self) -> list[int]:
+        return self._numbered("deltas", "d=")
+
+    def bases(self) -> list[int]:
+        return self._numbered("base", "upto=")
+
+    def _parts(self, part: str, schema: str, upto: int | None = None) -> DataFrame:
+        """Union of the newest base (at or below ``upto``) and the later deltas."""
+        bases = [b for b in self.bases() if upto is None or b <= upto]
+        base = bases[-1] if bases else None
+        paths = [f"{self.path}/base/upto={base}/{part}"] if base is not None else []
+        paths += [
+            f"{self.path}/deltas/d={d}/{part}"
+            for d in self.deltas()
+            if (base is None or d > base) and (upto is None or d <= upto)
+        ]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/v={version}/{part}")
-
-    def current(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
-
-    # -- merge and read ---------------------------------------------------------------
-    def merge(self, rows: DataFrame, version: int | None = None) -> int:
-        """Fold ``rows`` (``request_key, site, page_id, fetched_at``) into the newest
-        version below ``version`` and write ``version`` (default: newest + 1)."""
-        base = self.current(below=version)
-        if version is None:
-            version = 0 if base is None else base + 1
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    # -- merge, read, compact ---------------------------------------------------------
+    def merge(self, rows: DataFrame, delta: int | None = None) -> int:
+        """Write ``rows`` (``request_key, site, page_id, fetched_at``) as delta number
+        ``delta`` (default: one after the newest) and return that number."""
+        if delta is None:
+            known = self.deltas() + self.bases()
+            delta = (max(known) + 1) if known else 0
         rows = rows.select("request_key", "site", "page_id", "fetched_at")
-        latest = (
-            self._read(base, "latest", LATEST)
-            .unionByName(rows)
-            .groupBy("request_key")
-            .agg(F.max_by(F.struct("site", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("r"))
-            .select("request_key", "r.site", "r.page_id", "r.fetched_at")
-        )
-        pages = self._read(base, "pages", PAGES).unionByName(rows.select("request_key", "page_id")).distinct()
-        target = f"{self.path}/v={version}"
-        latest.write.mode("overwrite").parquet(f"{target}/latest")
-        pages.write.mode("overwrite").parquet(f"{target}/pages")
-        return version
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """``(request_key, site, page_id, fetched_at, captures)`` of a version (newest by
-        default); empty before the first merge."""
-        v = self.current() if version is None else version
-        counts = self._read(v, "pages", PAGES).groupBy("request_key").agg(F.count(F.lit(1)).alias("captures"))
-        return self._read(v, "latest", LATEST).join(counts, "request_key").select(
-            "request_key", "site", "page_id", "fetched_at", "captures"
-        )
+        target = f"{self.path}/deltas/d={delta}"
+        newest_per_key(rows).write.mode("overwrite").parquet(f"{target}/latest")
+        rows.select("request_key", "page_id").distinct().write.mode("overwrite").parquet(f"{target}/pages")
+        return delta
+
+    def read(self) -> DataFrame:
+        """``(request_key, site, page_id, fetched_at, captures)``; empty before the first
+        merge."""
+        latest = newest_per_key(self._parts("latest", LATEST))
+        counts = self._parts("pages", PAGES).distinct().groupBy("request_key").agg(F.count(F.lit(1)).alias("captures"))
+        return latest.join(counts, "request_key").select("request_key", "site", "page_id", "fetched_at", "captures")
+
+    def compact(self) -> int | None:
+        """Fold the newest base and all deltas into a new base; returns its number."""
+        ds = self.deltas()
+        if not ds:
+            return None
+        upto = ds[-1]
+        if upto in self.bases():
+            return upto
+        target = f"{self.path}/base/upto={upto}"
+        newest_per_key(self._parts("latest", LATEST, upto)).write.mode("overwrite").parquet(f"{target}/latest")
+        self._parts("pages", PAGES, upto).distinct().write.mode("overwrite").parquet(f"{target}/pages")
+        return upto

@@ -153,13 +153,13 @@ def stream_late_rows(spark: SparkSession, root: str, base: str | None = None, la
 
 def stream_latest_snapshot(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Newest successful capture per detail request, merged batch by batch into a
-    versioned snapshot table (batch ``b`` writes version ``b + 1``, so a replay after a
-    restart rewrites the same version)."""
+    snapshot table (batch ``b`` writes delta ``b``, so a replay after a restart rewrites
+    the same delta; each merge costs only its batch)."""
     caps = _captures(spark, root).filter((F.col("kind") == "detail") & is_ok() & has_html())
     rows = with_request_key(caps).select("request_key", "site", "page_id", "fetched_at")
     run = StreamRun(spark, "latest-snapshot", base)
     table = SnapshotTable(spark, run.out)
-    run.run(rows.writeStream.outputMode("append").foreachBatch(lambda df, b: table.merge(df, version=b + 1)))
+    run.run(rows.writeStream.outputMode("append").foreachBatch(lambda df, b: table.merge(df, delta=b)))
     return table.read()
 
 

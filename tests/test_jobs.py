@@ -180,6 +180,10 @@ def test_snapshot_merge_is_idempotent_and_split_free(spark, duck, data_root):
     split.merge(rows.filter(F.col("fetched_at") <= cut))
     assert rows_of(split.read()) == once
     assert once == sql_rows(duck, snapshots.LATEST_DETAIL_SNAPSHOT_SQL, whole.read().columns)
+    split.compact()
+    assert rows_of(split.read()) == once
+    split.merge(rows.limit(50))
+    assert rows_of(split.read()) == once
 
 
 @pytest.mark.parametrize(
@@ -266,3 +270,36 @@ def test_added_reports_agree_with_their_parts(spark, data_root):
     assert sum(r.fragments for r in reasons) == sum(len(r.errors) for r in rejects)
     completeness = {r.site: r.physicians for r in directory.physician_contact_completeness(spark, data_root).collect()}
     assert {r.site: r.accepted for r in reasons} == {s: completeness[s] for s in {r.site for r in reasons}}
+
+
+def test_length_quantiles_within_rank_error(spark, duck, data_root):
+    from praxisgrid.plans import reports
+
+    sizes = defaultdict(list)
+    for pid, site, size in duck.sql(
+        "select distinct page_id, site, length(html) from captures where status between 200 and 299 and html is not null"
+    ).fetchall():
+        sizes[site].append(size)
+    for r in reports.html_length_quantiles(spark, data_root).collect():
+        values = sorted(sizes[r.site])
+        n = len(values)
+        assert r.pages == n
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            exact = max(1, -(-int(q * n * 1000) // 1000))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1
+
+
+def test_distinct_detail_estimate_within_five_percent(spark, duck, data_root):
+    from praxisgrid.plans import reports
+
+    exact = dict(
+        duck.sql(
+            f"select site, count(distinct {request_key_sql()}) from captures where kind = 'detail' "
+            "and status between 200 and 299 and html is not null and length(html) > 0 group by site"
+        ).fetchall()
+    )
+    got = {r.site: r.distinct_details for r in reports.approx_distinct_detail_pages(spark, data_root).collect()}
+    assert set(got) == set(exact)
+    for site, n in exact.items():
+        assert abs(got[site] - n) <= 0.05 * n
