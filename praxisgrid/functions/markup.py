@@ -62,6 +62,8 @@ def _attr(s: str) -> str:
 
 
 def _tag_name(tag: str) -> str | None:
+    if tag.isascii() and tag.isalnum() and tag[0].isalpha():
+        return tag
     if ":" in tag:
         tag = tag.rsplit(":", 1)[1]
     return tag if _NAME.match(tag) else None
@@ -106,15 +108,25 @@ class _Repair(HTMLParser):
         self.stack: list[tuple] = []
         self.fragments: list[list] = []  # [start_index, text or None]
         self.skip_data = 0
+        # Open record blocks.  When cutting blocks, nothing outside a block is written
+        # out; the element stack is still kept for the closing and parent rules.
+        self.open_blocks = 0
+
+    def _writing(self) -> bool:
+        return self.block is None or self.open_blocks > 0
 
     # -- tree helpers -------------------------------------------------------------
     def _pop(self) -> None:
         tag, _attrs, _parent, frag = self.stack.pop()
         if tag in ("script", "style"):
             self.skip_data = max(0, self.skip_data - 1)
-        self.out.append(f"</{tag}>")
+        if self._writing():
+            self.out.append(f"</{tag}>")
         if frag is not None:
             self.fragments[frag][1] = "".join(self.out[self.fragments[frag][0]:])
+            self.open_blocks -= 1
+            if not self.open_blocks:
+                self.out.clear()
 
     def _close_to(self, names: set, scope: frozenset) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
@@ -140,23 +152,27 @@ class _Repair(HTMLParser):
         elif tag in ("option", "optgroup"):
             self._close_to({"option"}, frozenset({"select"}))
         seen = {}
-        parts = [tag]
         for name, value in attrs:
             name = _tag_name(name or "")
             if name is None or name in seen or name.startswith("xmlns"):
                 continue
             seen[name] = value if value is not None else ""
-            parts.append(f'{name}="{_attr(seen[name])}"')
         parent = self.stack[-1] if self.stack else None
         parent_key = (parent[0], parent[1], parent[2]) if parent else None
         frag = None
         if self.block is not None and self.block.matches(tag, seen, parent_key):
             frag = len(self.fragments)
+            self.open_blocks += 1
             self.fragments.append([len(self.out), None])
-        self.out.append("<" + " ".join(parts) + (">" if not void else "/>"))
+        if self._writing():
+            parts = [tag] + [f'{k}="{_attr(v)}"' for k, v in seen.items()]
+            self.out.append("<" + " ".join(parts) + (">" if not void else "/>"))
         if void:
             if frag is not None:
                 self.fragments[frag][1] = self.out[-1]
+                self.open_blocks -= 1
+                if not self.open_blocks:
+                    self.out.clear()
             return
         self.stack.append((tag, seen, parent_key, frag))
         if tag in ("script", "style"):
@@ -194,10 +210,12 @@ class _Repair(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not self.skip_data and data:
+        if not self.skip_data and data and self._writing():
             self.out.append(_text(data))
 
     def handle_comment(self, data):
+        if not self._writing():
+            return
         data = _BAD_XML.sub("", data).replace("--", "- -")
         if data.endswith("-"):
             data += " "
