@@ -1,8 +1,8 @@
 """Near-duplicate pages by MinHash locality-sensitive hashing, verified exactly.
 
 A page's content is its set of word 5-shingles (whitespace tokens), each hashed to 64
-bits in the JVM.  ``bands x rows`` MinHash values are computed per set with numpy
-(multiply-add hashes modulo 2^64) in an Arrow-batched UDF; pages that
+bits.  Shingle hashes and ``bands x rows`` MinHash values are computed with numpy in
+Arrow-batched UDFs where the page is read (multiply-add hashes modulo 2^64); pages that
 agree on all values of at least one band become candidates (a keyed equi-join on
 ``(site, band, bucket)``), and every candidate pair is then verified with the exact
 Jaccard similarity of the two shingle sets.  The candidate probability for similarity
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -25,18 +26,38 @@ BANDS = 16
 ROWS = 8
 
 
-def tokens(text: Column) -> Column:
-    """Whitespace-separated tokens (runs of Unicode whitespace; no empty tokens)."""
-    stripped = F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
-    return F.filter(F.split(stripped, r"(?U)[\s\x1c-\x1f]+"), lambda t: t != "")
+# Multiplier folding the hashes of consecutive tokens into one shingle hash.
+_FOLD = np.uint64(1099511628211)
 
 
-def shingle_set(text: Column, k: int = SHINGLE) -> Column:
-    """Distinct 64-bit hashes of the ``k``-token shingles; empty under ``k`` tokens."""
-    t = tokens(text)
-    n = F.size(t)
-    starts = F.when(n >= k, F.sequence(F.lit(1), n - k + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(t, i, k), " "))))
+def shingle_hashes(text: str, k: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the ``k``-token shingles of ``text`` (tokens are
+    runs of non-whitespace); empty under ``k`` tokens.  Each token is hashed once with
+    xxHash64 and the ``k`` hashes of a window are folded arithmetically."""
+    toks = text.split()
+    n = len(toks) - k + 1
+    if n <= 0:
+        return np.empty(0, dtype=np.int64)
+    th = np.fromiter((xxhash.xxh64_intdigest(t) for t in toks), dtype=np.uint64, count=len(toks))
+    h = np.zeros(n, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for j in range(k):
+            h = h * _FOLD + th[j:j + n]
+    return np.unique(h).view(np.int64)
+
+
+@pandas_udf(ArrayType(LongType()))
+def _shingle_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: shingle_hashes(t).tolist() if t is not None else [])
+
+
+def shingle_set(text: Column) -> Column:
+    """Distinct 64-bit hashes of the word 5-shingles of each text, computed in Arrow
+    batches where the page is read."""
+    from .. import ship
+
+    ship()
+    return _shingle_udf.asNondeterministic()(text)
 
 
 # Multipliers and offsets of the hash family h_i(x) = a_i * x + c_i (mod 2^64), a_i odd,
