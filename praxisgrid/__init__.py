@@ -13,8 +13,9 @@ Layout:
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 __all__ = ["ship"]
@@ -22,13 +23,30 @@ __all__ = ["ship"]
 _SHIPPED: set = set()
 
 
+def _package_zip() -> bytes:
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(root):
+            if "__pycache__" in dirpath:
+                continue
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    return buf.getvalue()
+
+
 def ship(spark=None) -> None:
     """Make this package importable on executors (once per SparkContext).
 
     Python UDFs of this package are pickled by reference, so executors import
-    ``praxisgrid``; the package is zipped on the driver and added with ``addPyFile``."""
+    ``praxisgrid``.  The package is zipped in memory, written to the shared work folder
+    (``spark.checkpoint.dir``) and added with ``addPyFile``."""
     from pyspark.sql import SparkSession
 
+    from .session import work_dir
+
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
@@ -36,16 +54,13 @@ def ship(spark=None) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="praxisgrid-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
-        for dirpath, _dirs, files in os.walk(root):
-            if "__pycache__" in dirpath:
-                continue
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(dirpath, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    path = f"{work_dir(spark)}/code/praxisgrid-{uuid.uuid4().hex[:12]}.zip"
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(_package_zip()))
+    finally:
+        out.close()
     sc.addPyFile(path)
     _SHIPPED.add(key)
