@@ -9,6 +9,8 @@ specialty counts, postal enrichment) reuse the site specs in ``operators.sites``
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ from ..operators import directory as D
 from ..operators import pages as P
 from ..operators import sites as S
 from ..sources import lookups
+from ..session import fresh_dir
 from ..sources.tables import captures, meta_field, ok_pages, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _site_records(spark: SparkSession, root: str, spec: S.SiteSpec) -> DataFrame:
     return S.one_per_record(S.extract_site(captures(spark, root), spec))
@@ -315,9 +320,18 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     return D.rejects(S.one_per_record(S.extract_sites(captures(spark, root))))
 
 
-def load_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Valid captures, each page once, with columns unchanged (see ``directory.load``)."""
-    return D.load_captures(captures(spark, root)).valid
+def load_captures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read captures with their declared schema and return the valid ones, each page
+    once, columns unchanged.  The quarantine ``(page_id, reason)`` and a one-row report
+    of repeated rows removed are written under ``out`` (a fresh work folder by default)
+    and the count is logged."""
+    loaded = D.load_captures(captures(spark, root))
+    out = out or fresh_dir(spark, "load-captures")
+    loaded.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    loaded.repeated_rows.write.mode("overwrite").parquet(f"{out}/report")
+    repeated = spark.read.parquet(f"{out}/report").first().repeated_rows
+    log.info("load_captures: %d repeated rows removed; quarantine at %s/quarantine", repeated, out)
+    return loaded.valid
 
 
 # Result records a full list page holds on each site; fewer means the last page of a
