@@ -62,21 +62,6 @@ def split_records(df: DataFrame, block: markup.Block, html: str = "html") -> Dat
     )
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Spread pages evenly before the Python repair step when the scan gives fewer than
-    ``per_core`` tasks per core.
-
-    Pages of one site arrive together, so on a small input they sit in a few row groups
-    and a few tasks would do all the parsing.  Parsing costs about a second per MB per
-    core, a shuffle far less, so a round-robin repartition pays off there.  A large
-    input already has many more splits than cores and is left as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    want = cores * per_core
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def collect_ordered(df: DataFrame, keys: list[str], order: str, value: str, name: str | None = None) -> DataFrame:
     """Gather ``value`` from several rows of one group into an array in ``order``
     (for values of one record spread over rows, such as table rows).  Partial
