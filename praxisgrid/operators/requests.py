@@ -101,3 +101,35 @@ def filter_domains(requests: DataFrame, start_pages: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _template(text: str) -> Column:
+    """``{column}`` placeholders of ``text`` filled with that column's form-encoded value;
+    the rest is literal (so a ``%`` in the template needs no escaping)."""
+    import re
+
+    parts = re.split(r"\{(\w+)\}", text)
+    cols = [F.lit(p) if i % 2 == 0 else U.form_encode(F.col(p).cast("string")) for i, p in enumerate(parts) if p != "" or i % 2]
+    return F.concat(*cols) if cols else F.lit("")
+
+
+def build_requests(
+    df: DataFrame,
+    url: str | Column,
+    form: dict[str, str] | None = None,
+    method: str | None = None,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Request rows from data rows: ``url`` is a template (``{column}`` placeholders) or
+    a column; ``form`` maps form field names to columns, in order, and becomes a
+    form-encoded POST body.  ``keep`` carries further columns along."""
+    url_col = _template(url) if isinstance(url, str) else url
+    if form:
+        pieces = []
+        for i, (name, column) in enumerate(form.items()):
+            pieces += [F.lit(("&" if i else "") + name + "="), U.form_encode(F.coalesce(F.col(column).cast("string"), F.lit("")))]
+        body = F.concat(*pieces)
+    else:
+        body = F.lit(None).cast("string")
+    verb = method or ("POST" if form else "GET")
+    return df.select(*(keep or []), F.lit(verb).alias("method"), url_col.alias("url"), body.alias("body"))

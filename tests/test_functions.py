@@ -99,3 +99,14 @@ def test_collect_ordered(spark):
     df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 5, "z"), (1, 3, "c")], "k int, pos int, v string")
     got = {r.k: r.v for r in collect_ordered(df, ["k"], "pos", "v").collect()}
     assert got == {1: ["a", "b", "c"], 2: ["z"]}
+
+
+def test_build_requests(spark):
+    from praxisgrid.operators.requests import build_requests
+
+    df = spark.createDataFrame([("Kinder- und Jugendmedizin", "Mitte Süd", 3)], "f string, s string, n int")
+    get = build_requests(df, "https://x.example/s?fach={f}&page={n}").first()
+    assert (get.method, get.url, get.body) == ("GET", "https://x.example/s?fach=Kinder-+und+Jugendmedizin&page=3", None)
+    post = build_requests(df, F.lit("https://x.example/s"), form={"Fachgebiet": "f", "Stadtteil": "s"}).first()
+    assert post.method == "POST"
+    assert post.body == "Fachgebiet=Kinder-+und+Jugendmedizin&Stadtteil=Mitte+S%C3%BCd"
