@@ -102,7 +102,7 @@ def form_encode(c: Column | str) -> Column:
     return F.replace(encoded, F.lit("%7E"), F.lit("~"))
 
 
-# ---- the same rules in DuckDB SQL, for reference queries used by the tests ------------------
+# ---- the same rules in DuckDB SQL, for the statements the tests compare jobs with -----------
 
 _SQL_URL_PARTS = r"'^([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?([^#]*))?'"
 

@@ -333,7 +333,7 @@ def _brandenburg_raw(doc):
     return {
         "js": P.text(doc, "//input/@data-leistungsort-json"),
         "contact": T.clean_all(P.texts(doc, '//div[@class="ases-leistungsort-kontaktdaten"]/ul/li/text()')),
-        "contracts": P.texts(doc, f'{_BB_ITEMS}[contains(text(), "Zusatzverträge:")]/following-sibling::text()[1]'),
+        "agreements": P.texts(doc, f'{_BB_ITEMS}[contains(text(), "Zusatzverträge:")]/following-sibling::text()[1]'),
         "titles": P.texts(doc, f'{_BB_ITEMS}[contains(text(), "Zusatzbezeichnungen")]/following-sibling::text()[1]'),
     }
 
@@ -348,7 +348,7 @@ def _brandenburg_fields(c):
     fach = j["fachgebiet"]
     specs = F.concat(
         F.when((fach.isNotNull()) & (fach != ""), F.array(fach)).otherwise(F.array().cast("array<string>")),
-        T.clean_all(c("contracts")),
+        T.clean_all(c("agreements")),
     )
     town = F.array_join(F.slice(F.split(F.get(contact, 3), " "), 1, 2), " ")
     full = T.clean_text(j["name"])
