@@ -89,8 +89,8 @@ class SiteSpec:
     state: str
     kind: str
     raw: Raw
-    derive: tuple = ()
-    rejects: Callable[[Callable[[str], Column]], dict] = lambda c: {}
+    derive: tuple[Derive, ...] = ()
+    rejects: Derive = lambda c: {}
     block: Block | None = None
     unwrap: bool = False
     extras: tuple = field(default_factory=tuple)
@@ -102,8 +102,7 @@ class SiteSpec:
         return self.reads or self.site
 
 
-def _base(df: DataFrame) -> list[Column]:
-    return [F.col(c) for c in ("site", "page_id", "record_pos", "url", "meta", "fetched_at")]
+_BASE = ["site", "page_id", "record_pos", "url", "meta", "fetched_at"]
 
 
 def extract_site(captures: DataFrame, spec: SiteSpec, *stages: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -121,7 +120,7 @@ def extract_site(captures: DataFrame, spec: SiteSpec, *stages: Callable[[DataFra
             "site", "page_id", "url", "meta", "fetched_at", F.lit(0).alias("record_pos"), P.xhtml("html").alias("xml")
         )
     raw = spec.raw(F.col("xml"))
-    df = frags.select(*_base(frags), *[e.alias(k) for k, e in raw.items()])
+    df = frags.select(*_BASE, *[e.alias(k) for k, e in raw.items()])
     for stage in spec.derive:
         df = df.withColumns(stage(F.col))
     reasons = spec.rejects(F.col)
