@@ -98,16 +98,12 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, F.size(F.array_intersect(a, b)) / union)
 
 
-def near_duplicates(sets: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Pairs ``(page_a < page_b)`` of the same site with exact Jaccard >= ``threshold``.
-
-    ``sets`` has ``page_id``, ``site`` and ``sh`` (from ``shingle_set``); repeated rows
-    of a page are allowed.  Pages with no shingles pair with nothing."""
-    sets = sets.filter(F.size("sh") > 0).persist()
-    buckets = sets.select("page_id", "site", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "bucket"))
+def _candidate_pairs(reps: DataFrame) -> DataFrame:
+    """Distinct ``(page_a < page_b, site)`` pairs that share a full band bucket."""
+    buckets = reps.select("page_id", "site", F.posexplode(minhash_bands(F.col("sh"))).alias("band", "bucket"))
     a = buckets.alias("a")
     b = buckets.alias("b")
-    cand = (
+    return (
         a.join(
             b,
             (F.col("a.site") == F.col("b.site"))
@@ -118,12 +114,45 @@ def near_duplicates(sets: DataFrame, threshold: float = 0.9) -> DataFrame:
         .select(F.col("a.page_id").alias("page_a"), F.col("b.page_id").alias("page_b"), F.col("a.site").alias("site"))
         .distinct()
     )
-    sa = sets.select(F.col("page_id").alias("page_a"), F.col("sh").alias("sh_a"))
-    sb = sets.select(F.col("page_id").alias("page_b"), F.col("sh").alias("sh_b"))
-    return (
-        cand.join(sa, "page_a")
-        .join(sb, "page_b")
+
+
+def near_duplicates(sets: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Pairs ``(page_a < page_b)`` of the same site with exact Jaccard >= ``threshold``.
+
+    ``sets`` has ``page_id``, ``site`` and ``sh`` (from ``shingle_set``); repeated rows
+    of a page are allowed.  Pages with no shingles pair with nothing.
+
+    Pages with identical shingle sets are first grouped under one representative (the
+    smallest page_id), so hashing, candidate search and verification run once per
+    distinct content.  Result pairs are then expanded from representatives to their
+    members by equi-joins that emit only output rows: every pair inside a group of
+    identical pages (Jaccard 1) and every member pair of two similar groups."""
+    sets = sets.filter(F.size("sh") > 0).select(
+        "page_id", "site", "sh", F.xxhash64("sh").alias("content")
+    ).dropDuplicates(["page_id"])
+    sets = sets.persist()
+    groups = sets.groupBy("site", "content").agg(F.min("page_id").alias("rep"))
+    members = sets.join(groups, ["site", "content"]).select("page_id", "site", "rep").persist()
+    reps = sets.join(groups.select(F.col("rep").alias("page_id")), "page_id", "left_semi")
+
+    ra = reps.select(F.col("page_id").alias("page_a"), F.col("sh").alias("sh_a"))
+    rb = reps.select(F.col("page_id").alias("page_b"), F.col("sh").alias("sh_b"))
+    similar = (
+        _candidate_pairs(reps)
+        .join(ra, "page_a")
+        .join(rb, "page_b")
         .select("page_a", "page_b", "site", jaccard(F.col("sh_a"), F.col("sh_b")).alias("jaccard"))
         .filter(F.col("jaccard") >= threshold)
-        .dropDuplicates(["page_a", "page_b"])
+    )
+    ma = members.select(F.col("page_id").alias("x"), F.col("rep").alias("page_a"))
+    mb = members.select(F.col("page_id").alias("y"), F.col("rep").alias("page_b"))
+    across = similar.join(ma, "page_a").join(mb, "page_b").select("x", "y", "site", "jaccard")
+    inside = (
+        members.alias("m1")
+        .join(members.alias("m2"), (F.col("m1.rep") == F.col("m2.rep")) & (F.col("m1.page_id") < F.col("m2.page_id")))
+        .select(F.col("m1.page_id").alias("x"), F.col("m2.page_id").alias("y"), F.col("m1.site").alias("site"),
+                F.lit(1.0).alias("jaccard"))
+    )
+    return across.unionByName(inside).select(
+        F.least("x", "y").alias("page_a"), F.greatest("x", "y").alias("page_b"), "site", "jaccard"
     )
