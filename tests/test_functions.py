@@ -110,3 +110,15 @@ def test_build_requests(spark):
     post = build_requests(df, F.lit("https://x.example/s"), form={"Fachgebiet": "f", "Stadtteil": "s"}).first()
     assert post.method == "POST"
     assert post.body == "Fachgebiet=Kinder-+und+Jugendmedizin&Stadtteil=Mitte+S%C3%BCd"
+
+
+def test_link_cache_is_written_once_and_reused(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="links-") + "/cache"
+    first = spark.createDataFrame([("1-80012", "3 Treffer", "https://x.example/s?p=1")], lookups.LINK_CACHE_SCHEMA)
+    other = spark.createDataFrame([("9-99999", None, "https://x.example/s?p=9")], lookups.LINK_CACHE_SCHEMA)
+    assert [tuple(r) for r in lookups.save_link_cache(first, path).collect()] == [("1-80012", "3 Treffer", "https://x.example/s?p=1")]
+    again = lookups.save_link_cache(other, path)
+    assert [r.cache_key for r in again.collect()] == ["1-80012"]
+    assert [r.hits for r in lookups.cached_search_links(again).collect()] == [3]
