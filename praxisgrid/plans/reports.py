@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.urls import canonical_url, canonical_url_sql, request_key_sql
 from ..operators.requests import distinct_pages, first_by, successful, with_request_key
-from ..sources.tables import captures, crawl_requests, has_html, is_ok, meta_field
+from ..sources.tables import captures, crawl_requests, is_ok, meta_field
 
 KEY_SQL = request_key_sql()
 
