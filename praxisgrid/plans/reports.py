@@ -114,7 +114,7 @@ def approx_distinct_detail_pages(spark: SparkSession, root: str, rsd: float = 0.
 def fetch_errors_by_site_day(spark: SparkSession, root: str) -> DataFrame:
     """Distinct captures per site, fetch day and outcome."""
     s = F.col("status")
-    blank = F.col("html").isNull() | (F.trim(F.col("html")) == "")
+    blank = F.col("html").isNull() | F.col("html").rlike(r"(?U)^\s*$")
     outcome = (
         F.when(s.between(200, 299) & ~blank, "ok")
         .when(s.between(200, 299), "empty")
@@ -135,7 +135,7 @@ def fetch_errors_by_site_day(spark: SparkSession, root: str) -> DataFrame:
 
 FETCH_ERRORS_BY_SITE_DAY_SQL = """
 with p as (select distinct page_id, site, cast(fetched_at as date) as day,
-  case when status between 200 and 299 and html is not null and trim(html) <> '' then 'ok'
+  case when status between 200 and 299 and html is not null and not regexp_full_match(html, '\\s*') then 'ok'
        when status between 200 and 299 then 'empty'
        when status between 400 and 499 then 'client_error'
        when status between 500 and 599 then 'server_error' else 'other' end as outcome from captures)
