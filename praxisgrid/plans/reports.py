@@ -245,6 +245,20 @@ def brandenburg_sessions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+BRANDENBURG_SESSIONS_SQL = r"""
+with p as (select distinct page_id,
+             url_decode(replace(regexp_extract(body, '(?:^|&)javax\.faces\.ViewState=([^&]*)', 1), '+', '%20')) as session,
+             json_extract_string(meta, '$.facet') as facet, kind, status, fetched_at
+           from captures
+           where site = 'brandenburg' and regexp_matches(body, '(?:^|&)javax\.faces\.ViewState='))
+select session, arg_min(facet, (fetched_at, page_id)) as facet,
+       count(*) filter (where kind = 'list') as list_pages, count(*) filter (where kind = 'detail') as detail_pages,
+       count(*) filter (where status between 200 and 299) as ok_pages,
+       min(fetched_at) as first_fetched, max(fetched_at) as last_fetched
+from p group by session
+"""
+
+
 def recrawl_changes(spark: SparkSession, root: str) -> DataFrame:
     """Detail requests fetched more than once, and whether the page content changed.
 
