@@ -315,6 +315,13 @@ def assign_record_ids(spark: SparkSession, root: str) -> DataFrame:
     return D.assign_ids(pages, ["page_id"], "generated_id").select("site", "page_id", "generated_id")
 
 
+RECORD_IDS_SQL = """
+with p as (select distinct site, page_id from captures
+           where kind = 'detail' and status between 200 and 299 and html is not null and length(html) > 0)
+select site, page_id, row_number() over (partition by site order by page_id) as generated_id from p
+"""
+
+
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Record fragments of every site that fail their site's rules, with the reasons."""
     return D.rejects(S.one_per_record(S.extract_sites(captures(spark, root))))
@@ -368,3 +375,10 @@ def list_page_yield(spark: SparkSession, root: str) -> DataFrame:
             ((record_count < size) & has_next).alias("short_with_next"),
         )
     )
+
+
+VALID_CAPTURES_SQL = r"""
+select distinct * from captures
+where status between 200 and 299 and html is not null and not regexp_full_match(html, '\s*')
+  and (contains(lower(html), '</html>') or contains(lower(html), '</partial-response>'))
+"""
