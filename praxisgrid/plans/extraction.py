@@ -179,6 +179,19 @@ def unwrap_partial_responses(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+PARTIAL_UPDATES_SQL = r"""
+with p as (select distinct page_id, html from captures
+           where site = 'brandenburg' and status between 200 and 299 and html is not null and length(html) > 0),
+i as (select page_id, regexp_extract(html, '(?s)<partial-response\b[^>]*>.*?<changes\b[^>]*>(.*)', 1) as inside from p),
+u as (select page_id, unnest(l) as u, generate_subscripts(l, 1) - 1 as update_pos
+      from (select page_id, regexp_extract_all(inside, '(?s)<update\b[^>]*>.*?</update>') as l from i))
+select page_id, cast(update_pos as integer) as update_pos,
+       regexp_extract(u, '(?s)^<update\b[^>]*?\bid\s*=\s*"([^"]*)"', 1) as update_id,
+       regexp_replace(regexp_extract(u, '(?s)<update\b[^>]*>(.*?)</update>', 1), '<!\[CDATA\[|\]\]>', '', 'g') as content
+from u
+"""
+
+
 # ---- record-level reports --------------------------------------------------------------------
 
 
