@@ -36,8 +36,17 @@ def local(c: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.expr(_EPOCH))
 
 
+# Session setting that bounds micro-batches (files per trigger) for every stream here.
+FILES_PER_TRIGGER = "praxisgrid.stream.maxFilesPerTrigger"
+
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    limit = spark.conf.get(FILES_PER_TRIGGER, None)
+    return read_stream(spark, root, name, int(limit) if limit else None)
+
+
 def _captures(spark: SparkSession, root: str) -> DataFrame:
-    return read_stream(spark, root, "captures")
+    return _stream(spark, root, "captures")
 
 
 def _unique_pages(df: DataFrame) -> DataFrame:
@@ -168,7 +177,7 @@ def stream_pending_requests(spark: SparkSession, root: str, base: str | None = N
     both stream in.  Both streams are keyed by request_key and unioned; a streaming
     aggregation keeps, per key, the earliest request and whether any capture served it,
     so a later capture retracts the key."""
-    reqs = with_request_key(read_stream(spark, root, "crawl_requests")).select(
+    reqs = with_request_key(_stream(spark, root, "crawl_requests")).select(
         "request_key",
         F.struct("request_id", "site", "url").alias("req"),
         F.struct("issued_at", "request_id").alias("ord"),
