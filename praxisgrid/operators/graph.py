@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 
-CHECKPOINT_EVERY = 4
+# Rounds between cuts of the visited set (a union of frontiers, so its plan grows
+# linearly between cuts).
+CHECKPOINT_EVERY = 8
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -48,7 +50,10 @@ def hop_counts(starts: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame
             .distinct()
             .join(seen.select("node"), "node", "left_anti")
         )
-        step = _cut(step) if depth % CHECKPOINT_EVERY == 0 else step.persist(StorageLevel.MEMORY_AND_DISK)
+        # The frontier is cut every round: its plan would otherwise embed the previous
+        # visited set, which embeds the previous frontier, and plans would grow
+        # exponentially.  A frontier is small; writing it is cheap.
+        step = _cut(step)
         if step.isEmpty():
             break
         seen = seen.unionByName(step.withColumn("hops", F.lit(depth)))
