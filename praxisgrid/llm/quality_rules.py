@@ -95,35 +95,45 @@ def repeated_words(df: DataFrame, words: str, out: str, window: int = 3) -> Data
 
 
 def judge(df: DataFrame) -> DataFrame:
-    """One row per row of ``df`` with ``doc_id``, ``text``, the counts, ``base_failed``,
-    ``lines`` (each with its words and fault), ``clean_text`` (the lines without fault) and
-    ``kept``.
+    """One row per row of ``df`` with ``doc_id``, the counts, ``base_failed``, ``kept``,
+    ``clean_text`` (without the lines that failed) and ``other`` (all columns but the text).
 
     A null text counts as empty, and a text of fewer than 50 words is never kept.  Rows keep
-    their number, and other columns are not looked at."""
+    their number."""
     text = F.coalesce("text", F.lit(""))
-    own = df.select("doc_id", "text", words_of(text).alias("words"), F.split(text, "\n").alias("raw_lines"))
+    other = F.struct(*[F.col(f"`{c}`") for c in df.columns if c.lower() != "text"]).alias("other")
+    own = df.select("doc_id", other, text.alias("text"), words_of(text).alias("words"), F.split(text, "\n").alias("lines"))
+    full = F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = repeated_words(own, "words", "n_repeat_words").select(
         "doc_id",
-        "text",
+        "other",
         "n_repeat_words",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, GAP, "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-        F.filter("raw_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("full_lines"),
+        F.length(F.regexp_replace("text", GAP, "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        (F.size(full) - F.size(F.array_distinct(full))).cast("long").alias("n_dup_lines"),
+        F.transform("lines", lambda x: F.struct(x.alias("line"), F.size(words_of(x)).alias("n_words"))).alias("lines"),
     )
-    lines = F.transform(F.transform("full_lines", lambda x: F.struct(x.alias("line"), F.size(words_of(x)).alias("n"))), lambda x: F.struct(x["line"].alias("line"), x["n"].alias("n_words"), line_fault(x["line"], x["n"]).alias("fault")))
-    ruled = counted.withColumn("lines", lines).withColumn("n_dup_lines", (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long"))
+    ruled = counted.withColumn("lines", F.transform("lines", lambda x: F.struct(x["line"].alias("line"), x["n_words"].alias("n_words"), line_fault(x["line"], x["n_words"]).alias("fault"))))
     lost = F.aggregate(F.filter("lines", lambda x: x["fault"].isNotNull()), F.lit(0), lambda n, x: n + x["n_words"])
     return (
         ruled.withColumn("n_lost_words", lost.cast("long"))
         .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_lost_words") <= MAX_LOST * F.col("n_words")))
         .withColumn("clean_text", F.array_join(F.transform(F.filter("lines", lambda x: x["fault"].isNull()), lambda x: x["line"]), "\n"))
-        .drop("full_lines")
+        .drop("lines")
     )
 
 
+def good_texts(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` that the rules keep, their texts without the lines that failed and
+    ``n_chars`` to match; other columns stay."""
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    row = F.struct(*[(new[c] if c in new else F.col("other").getField(c)).alias(c) for c in df.columns])
+    # Not a filter: that would be pushed below the counts and work them out again and again.
+    return judge(df).select(F.inline(F.when(F.col("kept"), F.array(row))))
+
+
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, what the quality rules count and whether the document is kept."""
     return judge(documents(spark, root)).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
