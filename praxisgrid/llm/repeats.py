@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ship
+from ..session import fresh_dir
 from .common import documents, map_rows
 
 #: Length of the strings that must not repeat, and of the sampled ones.
-LENGTH, SAMPLE = 200, 64
+LENGTH, SAMPLE = 200, 32
 #: Bytes around a sampled string, on either side, that a long string with it can reach.
 REACH = LENGTH - SAMPLE
 #: Text hashed at a time (positions take 21 bits), and suffixes sorted at a time, about.
@@ -153,8 +154,13 @@ def remove_repeats(df: DataFrame) -> DataFrame:
 
     sampled = map_rows(keyed.filter(F.octet_length("text") >= LENGTH).select("k1", "k2", "text"), samples, "k1 long, k2 long, at long, name long, near long")
     occurs = F.count(F.lit(1)).alias("n")
-    kinds = sampled.groupBy("name", "near").agg(occurs, F.min(F.struct("k1", "k2", "at")).alias("first"))
-    whole = sampled.join(kinds.filter("n > 1").select("name", "near"), ["name", "near"]).select("k1", "k2", "at", F.lit(ALL_STARTS).alias("starts"))
+    # Most sampled strings occur once; only the others are written and looked at further.
+    names = sampled.groupBy("name").agg(occurs).filter("n > 1").select("name")
+    path = fresh_dir(df.sparkSession, "repeats") + "/sample.parquet"
+    sampled.join(names, "name").write.parquet(path)
+    again = df.sparkSession.read.parquet(path)
+    kinds = again.groupBy("name", "near").agg(occurs, F.min(F.struct("k1", "k2", "at")).alias("first"))
+    whole = again.join(kinds.filter("n > 1").select("name", "near"), ["name", "near"]).select("k1", "k2", "at", F.lit(ALL_STARTS).alias("starts"))
     # Where kinds of surroundings differ, one suffix stands for all copies of its kind.
     unsettled = kinds.groupBy("name").agg(occurs, F.min("n").alias("least")).filter("n > 1 and least = 1").select("name")
     suffixes = kinds.join(unsettled, "name").select("first.*", "name")
