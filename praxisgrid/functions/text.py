@@ -29,10 +29,6 @@ def clean_text(c: Column | str) -> Column:
     return F.regexp_replace(s, r"[ \t\n\x0B\f\r]+", " ")
 
 
-def nullif_empty(c: Column) -> Column:
-    return F.nullif(c, F.lit(""))
-
-
 def tokens(c: Column | str, runs: bool = False) -> Column:
     """Split a name into tokens: on single spaces (empty tokens kept), or on whitespace
     runs after stripping when ``runs`` is set."""
@@ -42,13 +38,13 @@ def tokens(c: Column | str, runs: bool = False) -> Column:
 
 
 def split_name(c: Column | str, runs: bool = False) -> Column:
-    """``struct(first, last)``: the second-last and last token, NULL under two tokens.
-    An empty last token (trailing space) becomes NULL."""
+    """``struct(first, last)``: the second-last and last token as they are (empty where two
+    spaces meet or one trails), NULL under two tokens."""
     t = tokens(c, runs)
     ok = F.size(t) >= 2
     return F.struct(
-        F.when(ok, nullif_empty(F.element_at(t, -2))).alias("first"),
-        F.when(ok, nullif_empty(F.element_at(t, -1))).alias("last"),
+        F.when(ok, F.element_at(t, -2)).alias("first"),
+        F.when(ok, F.element_at(t, -1)).alias("last"),
     )
 
 

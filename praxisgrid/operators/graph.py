@@ -101,6 +101,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         if now == last:
             break
         last = now
+    else:
+        raise RuntimeError(f"groups still change after {max_rounds} rounds")
     labels = _both_ways(e).groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     return (
         nodes.select("node")

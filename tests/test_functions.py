@@ -24,7 +24,7 @@ def test_clean_text(spark):
 
 def test_split_name(spark):
     n = one(spark, T.split_name("s"), "Anna Muster ")
-    assert (n.first, n.last) == ("Muster", None)
+    assert (n.first, n.last) == ("Muster", "")
     n = one(spark, T.split_name("s"), "Muster")
     assert (n.first, n.last) == (None, None)
     n = one(spark, T.split_name("s", runs=True), "  Cem   Probe ")
@@ -122,3 +122,18 @@ def test_link_cache_is_written_once_and_reused(spark):
     again = lookups.save_link_cache(other, path)
     assert [r.cache_key for r in again.collect()] == ["1-80012"]
     assert [r.hits for r in lookups.cached_search_links(again).collect()] == [3]
+
+
+def test_csv_line_that_starts_with_a_comma(spark):
+    from praxisgrid.sources.lookups import csv_fields
+
+    assert one(spark, csv_fields(F.col("s")), ",a,b") == ["", "a", "b"]
+    assert one(spark, csv_fields(F.col("s")), '"x,""y""",,z') == ['x,"y"', "", "z"]
+
+
+def test_postal_code_next_to_a_house_number(spark):
+    from praxisgrid.plans.directory import postal_code
+
+    assert one(spark, postal_code("s"), "Testweg 620000 Hamburg, Germany") == "20000"
+    assert one(spark, postal_code("s"), "Testweg 6, 10115 Berlin, Germany") == "10115"
+    assert one(spark, postal_code("s"), "Testweg 6") is None
