@@ -4,8 +4,8 @@ Both run as a short driver loop of DataFrame joins and aggregations, the usual S
 pattern for iterative graph work.  Lineage is cut with reliable ``checkpoint()`` into
 the session's checkpoint folder, so a lost executor recomputes at most a few rounds.
 
-* ``hop_counts``: breadth-first search; one join of the (small) frontier with the edge
-  table per round, the edge table hash-partitioned by source once and reused.
+* ``hop_counts``: breadth-first search from page to request to page; each round joins the
+  (small) frontier with both tables, which are hash-partitioned once and reused.
 * ``connected_components``: alternating large-star / small-star rounds (Kiveris et al.,
   "Connected Components in MapReduce and Beyond", SoCC 2014): O(log^2 n) rounds, each
   a keyed min-aggregation and a join, with no component ever gathered into one task.
@@ -34,18 +34,26 @@ def materialize(df: DataFrame) -> DataFrame:
 _cut = materialize
 
 
-def hop_counts(starts: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame:
-    """``(node, hops)``: fewest edges from any start node, for nodes within ``max_depth``.
+def hop_counts(starts: DataFrame, links: DataFrame, served: DataFrame, max_depth: int) -> DataFrame:
+    """``(node, hops)``: fewest hops from any start node, for nodes within ``max_depth``.
 
-    ``starts`` has column ``node``; ``edges`` has ``src`` and ``dst``."""
+    A hop leads from a node over a key it links (``links``: ``src``, ``key``) to a node that
+    has this key (``served``: ``key``, ``dst``).  Keys stay steps of their own, so a key with
+    many sources and many targets costs their sum, not their product.  ``starts`` has column
+    ``node``."""
     spark = starts.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = edges.select("src", "dst").distinct().repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = links.select("src", "key").distinct().repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    served = served.select("key", "dst").distinct().repartition(n_parts, "key").persist(StorageLevel.MEMORY_AND_DISK)
     seen = _cut(starts.select("node").distinct().withColumn("hops", F.lit(0)))
     frontier = seen.select("node")
     for depth in range(1, max_depth + 1):
         step = (
-            frontier.join(graph, frontier["node"] == graph["src"])
+            frontier.withColumnRenamed("node", "src")
+            .join(links, "src")
+            .select("key")
+            .distinct()
+            .join(served, "key")
             .select(F.col("dst").alias("node"))
             .distinct()
             .join(seen.select("node"), "node", "left_anti")
@@ -60,6 +68,8 @@ def hop_counts(starts: DataFrame, edges: DataFrame, max_depth: int) -> DataFrame
         if depth % CHECKPOINT_EVERY == 0:
             seen = _cut(seen)
         frontier = step
+    links.unpersist()
+    served.unpersist()
     return seen
 
 

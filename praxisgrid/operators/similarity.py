@@ -6,9 +6,9 @@ Arrow-batched UDFs where the page is read (multiply-add hashes modulo 2^64); pag
 agree on all values of at least one band become candidates (a keyed equi-join on
 ``(site, band, bucket)``), and every candidate pair is then verified with the exact
 Jaccard similarity of the two shingle sets.  The candidate probability for similarity
-``J`` is ``1 - (1 - J^rows)^bands``: with 16 bands of 8 rows a pair at ``J = 0.95`` is
-missed with probability below 1e-7, while a pair at ``J = 0.5`` becomes a candidate
-with probability about 0.06, so verification work stays proportional to true matches.
+``J`` is ``1 - (1 - J^rows)^bands``: with 48 bands of 24 rows a pair at ``J = 0.95`` is
+missed with probability below 1e-7, while a pair at ``J = 0.5``, as pages of one site have
+by their common frame alone, becomes a candidate with probability below 1e-5.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType
 
 SHINGLE = 5
-BANDS = 16
-ROWS = 8
+BANDS = 48
+ROWS = 24
 
 
 # Multiplier folding the hashes of consecutive tokens into one shingle hash.
@@ -85,8 +85,8 @@ def _band_udf(sets: pd.Series) -> pd.Series:
 
 def minhash_bands(shingles: Column) -> Column:
     """``BANDS`` bucket keys per set (each folds ``ROWS`` MinHash values); computed with
-    numpy in Arrow batches, since one JVM expression per hash function would be a
-    128-lambda expression too large to compile."""
+    numpy in Arrow batches, since one JVM expression per hash function would be
+    too large to compile."""
     from .. import ship
 
     ship()

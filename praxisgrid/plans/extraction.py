@@ -343,12 +343,12 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
 def load_captures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read captures with their declared schema and return the valid ones, each page
     once, columns unchanged.  The quarantine ``(page_id, reason)`` and a one-row report
-    of repeated rows removed are written under ``out`` (a fresh work folder by default)
+    of repeated rows removed are written under ``out`` (a new folder; by default in the work folder)
     and the count is logged."""
     loaded = D.load_captures(captures(spark, root))
     out = out or fresh_dir(spark, "load-captures")
-    loaded.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    loaded.repeated_rows.write.mode("overwrite").parquet(f"{out}/report")
+    loaded.quarantine.write.parquet(f"{out}/quarantine")
+    loaded.repeated_rows.write.parquet(f"{out}/report")
     repeated = spark.read.parquet(f"{out}/report").first().repeated_rows
     log.info("load_captures: %d repeated rows removed; quarantine at %s/quarantine", repeated, out)
     return loaded.valid

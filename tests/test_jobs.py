@@ -225,11 +225,12 @@ def test_csv_round_trip_and_one_site_rewrite(spark, data_root):
         return sorted(tuple(blank.get(v, v) if isinstance(v, str) else v for v in r) for r in rows)
 
     assert norm(back["physicians"].collect()) == norm(phys.collect())
-    before = {(r.table, r.site): r.modified for r in CSV.site_folders(spark, out).collect()}
+    before = {(r.table, r.site): r.run for r in CSV.site_runs(spark, out).collect()}
     directory.export_directory(spark, data_root, out, sites=["bremen"])
-    after = {(r.table, r.site): r.modified for r in CSV.site_folders(spark, out).collect()}
+    after = {(r.table, r.site): r.run for r in CSV.site_runs(spark, out).collect()}
     changed = {k for k in after if after[k] != before.get(k)}
     assert changed == {("physicians", "bremen"), ("specialities", "bremen"), ("locations", "bremen")}
+    assert norm(CSV.read_directory(spark, out)["physicians"].collect()) == norm(phys.collect())
 
 
 def test_load_captures_partition(spark, duck, data_root):
