@@ -66,27 +66,38 @@ def _changelog_run(spark, name, base, stream: DataFrame) -> tuple[StreamRun, Cha
 
 
 def stream_capture_dedup(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """The first capture to arrive for each request key.
-
-    A streaming ``min_by`` per key (ordered by arrival, then page_id) runs with partial
-    aggregation before the shuffle, so a hot key costs one row per task; the change log
-    keeps each key's current first capture, which a restart does not change."""
-    caps = with_request_key(_captures(spark, root)).withColumn("ts", instant("fetched_at")).withWatermark("ts", LATENESS)
-    first = F.min_by(
-        F.struct("page_id", "site", "fetched_at", "received_at"), F.struct("received_at", "page_id")
-    ).alias("c")
-    agg = caps.groupBy("request_key").agg(first).select("request_key", "c.*")
-    _, log = _changelog_run(spark, "capture-dedup", base, agg)
+    """The first capture to arrive for each request key, emitted once.
+
+    Each batch is reduced to one row per key, with partial aggregation before the shuffle, so
+    a hot key costs one row per task.  Keys that an earlier batch emitted within ``LATENESS``
+    before are left out; the emitted rows themselves are the state, so a restart finds them,
+    and older ones are no longer read."""
+    run = StreamRun(spark, "capture-dedup", base)
+    log = ChangeLog(spark, run.out)
+    horizon = F.expr(f"INTERVAL {LATENESS}")
+
+    def first_per_key(rows: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct("page_id", "site", "fetched_at", "received_at"), F.struct("received_at", "page_id"))
+        return rows.groupBy("request_key").agg(first.alias("c")).select("request_key", "c.*")
+
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        new, emitted = first_per_key(batch).persist(), log.rows()
+        if emitted is not None:
+            oldest = new.agg(F.min("fetched_at")).scalar()
+            recent = emitted.filter((F.col("batch_id") < batch_id) & (F.col("fetched_at") >= F.lit(oldest) - horizon))
+            known = recent.select(F.col("request_key").alias("k"), F.col("fetched_at").alias("t"))
+            log.write_batch(new.join(known, (F.col("request_key") == F.col("k")) & (F.col("t") >= F.col("fetched_at") - horizon), "left_anti"), batch_id)
+        else:
+            log.write_batch(new, batch_id)
+        new.unpersist()
+
+    run.run(with_request_key(_captures(spark, root)).writeStream.foreachBatch(write_new))
     rows = log.rows()
     if rows is None:
         return spark.createDataFrame(
             [], "request_key string, page_id bigint, site string, fetched_at timestamp_ntz, received_at timestamp_ntz"
         )
-    return (
-        rows.groupBy("request_key")
-        .agg(F.min_by(F.struct("page_id", "site", "fetched_at", "received_at"), F.struct("received_at", "page_id")).alias("c"))
-        .select("request_key", "c.*")
-    )
+    return first_per_key(rows)
 
 
 # ---- windowed counts ---------------------------------------------------------------------------------

@@ -207,6 +207,27 @@ def test_stream_matches_sql_and_survives_restart(spark, duck, data_root, job, sq
     assert rows_of(again) == want
 
 
+def test_each_request_is_emitted_once_over_batches_and_restarts(spark, duck, data_root, tmp_path):
+    cap = spark.read.parquet(f"{data_root}/captures.parquet")
+    order = sorted(r[0] for r in cap.select("received_at").distinct().collect())
+    lower, upper = order[len(order) // 3], order[2 * len(order) // 3]
+    at = F.col("received_at")
+    parts = [cap.filter(at < lower), cap.filter((at >= lower) & (at < upper)), cap.filter(at >= upper)]
+    base = str(tmp_path / "run")
+    spark.conf.set(jobs.FILES_PER_TRIGGER, "1")
+    try:
+        for k, part in enumerate(parts):
+            part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/captures.parquet")
+            if k:
+                result = jobs.stream_capture_dedup(spark, str(tmp_path), base=base)
+    finally:
+        spark.conf.unset(jobs.FILES_PER_TRIGGER)
+    assert rows_of(result) == sql_rows(duck, jobs.FIRST_CAPTURE_PER_REQUEST_SQL, result.columns)
+    emitted = spark.read.parquet(f"{base}/out")
+    assert emitted.select("batch_id").distinct().count() == 3
+    assert emitted.count() == result.count()
+
+
 def test_stream_directory_matches_batch(spark, data_root):
     streamed = jobs.stream_directory(spark, data_root)
     batch = directory.directory(spark, data_root).records
