@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from praxisgrid.operators import graph, similarity
 from praxisgrid.plans import directory, discovery
 from praxisgrid.sources import directory_csv as CSV
+from praxisgrid.sources.tables import captures, is_ok
 
 SPECIALTIES = ["site", "PhysicianPrimaryID", "SpecialtyName"]
 
@@ -106,3 +107,17 @@ def test_pages_with_a_common_frame_are_no_candidates(spark):
     pages = spark.createDataFrame(texts, "page_id long, site string, text string")
     sets = pages.select("page_id", "site", similarity.shingle_set(F.col("text")).alias("sh"))
     assert [(r.page_a, r.page_b) for r in similarity._candidate_pairs(sets).collect()] == [(0, 60)]
+
+
+def test_a_search_that_was_not_served_is_missing(spark, data_root):
+    cap = captures(spark, data_root)
+    site, kind = F.col("site"), F.col("kind")
+    district = cap.filter((site == "hamburg") & (kind == "list") & is_ok()).select(F.regexp_extract("url", "/fstadtteil/(.*)$", 1)).first()[0]
+    entry = cap.filter((site == "brandenburg") & (kind == "detail") & is_ok()).orderBy("page_id").first()
+    gone = ((site == "hamburg") & F.col("url").endswith(f"/fstadtteil/{district}")) | ((site == "brandenburg") & (kind == "detail") & (F.col("meta") == entry.meta))
+    before = {r.identity for r in discovery.missing_requests(cap).collect()}
+    after = discovery.missing_requests(cap.filter(~gone)).collect()
+    new = {r.site: r for r in after if r.identity not in before and r.kind != "detail" or r.identity not in before and r.site == "brandenburg"}
+    assert new["hamburg"].url.endswith(f"/suche/fstadtteil/{district}") and new["hamburg"].method == "GET"
+    assert new["brandenburg"].url == entry.url and "ViewState=" in new["brandenburg"].body
+    assert all(r.url and (r.body or r.method == "GET") for r in after)
