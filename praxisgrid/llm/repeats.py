@@ -10,9 +10,12 @@ position at the same offset.  So
    drop out, and those whose whole surroundings occur again are settled;
 2. the remaining suffixes lie in one bucket per sampled string.  Ranks of what precedes and
    of what follows the sampled string are computed once per bucket, byte by byte, and two
-   long strings are equal if their two ranks are, so no tie is followed through the text.
+   long strings are equal if their two ranks are, so no tie is followed through the text;
+3. a sampled string with very many different surroundings is no bucket for one task.  The long
+   strings around it are compared by 128-bit hashes, in two steps: what a range of neighbouring
+   ones has in common first, and one by one only where that occurs again.
 
-Matches are decided on the bytes themselves within a bucket, and never cross documents.
+Matches never cross documents.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ship
+from ..operators.graph import materialize
 from ..session import fresh_dir
 from .common import documents, map_rows
 
@@ -35,6 +39,10 @@ LENGTH, SAMPLE = 200, 32
 REACH = LENGTH - SAMPLE
 #: Text hashed at a time (positions take 21 bits), and suffixes sorted at a time, about.
 PIECE, AT_ONCE = 1 << 20, 50_000
+#: A sampled string that occurs more often than this is not sorted in one task.
+CROWD = 20_000
+#: Long strings around a crowded sampled string that are compared together at first.
+RANGE = 13
 BYTE_HASH = np.random.default_rng(1).integers(0, 1 << 64, 256, dtype=np.uint64)
 STEPS = np.random.default_rng(2).integers(0, 1 << 63, SAMPLE.bit_length() - 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -113,6 +121,47 @@ def _sorted_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield settle(held)
 
 
+def _shared(c: dict[str, list], width: int) -> dict[str, pa.Array]:
+    """For ranges of ``width`` long strings from ``begin`` to before ``end`` (bytes that they
+    begin ahead of the sampled one): hashes of what the strings of a range have in common
+    (``core1``, ``core2``) and of all that they cover (``cover``)."""
+    places, prints = {n: [] for n in ("k1", "k2", "at", "name", "first")}, []
+    for k1, k2, at, name, before, after, begin, end in zip(*(c[n] for n in ("k1", "k2", "at", "name", "before", "after", "begin", "end")), strict=True):
+        for first in range(begin, end, width):
+            last = first + width - 1
+            if len(before) >= first and len(after) >= REACH - last:
+                for column, value in zip(places.values(), (k1, k2, at, name, first), strict=True):
+                    column.append(value)
+                prints.append(xxhash.xxh3_128_digest(before[len(before) - first :] + after[: REACH - last]))
+                wide = before[max(len(before) - last, 0) :]
+                prints.append(xxhash.xxh3_128_digest(wide + after[: REACH - first], len(wide)))
+    hashes = np.frombuffer(b"".join(prints), dtype=np.int64).reshape(-1, 4)
+    return {n: pa.array(x, pa.int64()) for n, x in places.items()} | {n: pa.array(hashes[:, k]) for k, n in enumerate(("core1", "core2", "cover"))}
+
+
+def split_crowds(suffixes: DataFrame) -> DataFrame:
+    """``(k1, k2, at, starts)`` as the sort gives them, for sampled strings that occur too often
+    for one task.  Counts are combined before they are shuffled, and no string's suffixes ever
+    come together."""
+    suffixes = materialize(suffixes)
+    key = ["name", "first", "core1", "core2"]
+
+    def repeated(ranges: DataFrame, width: int) -> DataFrame:
+        lines = map_rows(ranges, lambda c: _shared(c, width), "k1 long, k2 long, at long, name long, first long, core1 long, core2 long, cover long")
+        again = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), (F.min("cover") == F.max("cover")).alias("alike")).filter("n > 1")
+        return lines.join(again, key).select("k1", "k2", "at", "first", "alike")
+
+    def starts(c: dict[str, list], width: int) -> dict[str, list]:
+        bits = (np.arange(REACH + 1) - np.array(c["first"], dtype=np.int64)[:, None]) // width == 0
+        return {n: pa.array(c[n], pa.int64()) for n in ("k1", "k2", "at")} | {"starts": pa.array([x.tobytes() for x in np.packbits(bits, axis=1)], pa.binary())}
+
+    schema = "k1 long, k2 long, at long, starts binary"
+    wide = materialize(repeated(suffixes.selectExpr("*", "0 begin", f"{REACH + 1} end"), RANGE))
+    open_ranges = wide.filter("not alike").selectExpr("k1", "k2", "at", "first begin", f"first + {RANGE} end")
+    single = repeated(suffixes.join(open_ranges, ["k1", "k2", "at"]), 1)
+    return map_rows(wide.filter("alike"), lambda c: starts(c, RANGE), schema).unionByName(map_rows(single, lambda c: starts(c, 1), schema))
+
+
 ALL_STARTS = np.packbits(np.ones(REACH + 1, dtype=bool)).tobytes()
 
 
@@ -128,14 +177,14 @@ def removed(n: int, marks: list[tuple[int, bytes]]) -> np.ndarray:
     return edges.cumsum()[:-1] > 0
 
 
-def remove_repeats(df: DataFrame) -> DataFrame:
+def remove_repeats(df: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept binary)`` of every row: its text as UTF-8
     without the bytes covered by a ``LENGTH``-byte string that also starts anywhere else, in the
     same text or another.
 
     Strings are judged on the input, not on what is left of it, so all copies go.  Null texts
     count as empty; repeated rows are copies of one another; an empty table stays empty; other
-    columns are not looked at."""
+    columns are not looked at.  ``crowd`` only decides where the work is done."""
     ship(df.sparkSession)
     own = df.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = own.select(F.xxhash64("doc_id", "text").alias("k1"), F.xxhash64("text", "doc_id").alias("k2"), "doc_id", "text")
@@ -164,16 +213,23 @@ def remove_repeats(df: DataFrame) -> DataFrame:
     # Where kinds of surroundings differ, one suffix stands for all copies of its kind.
     unsettled = kinds.groupBy("name").agg(occurs, F.min("n").alias("least")).filter("n > 1 and least = 1").select("name")
     suffixes = kinds.join(unsettled, "name").select("first.*", "name")
-    by_text = suffixes.groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "name")).alias("marks"))
 
     def cut_out(c: dict[str, list]) -> dict[str, pa.Array]:
         out = [(k1, k2, m["at"], m["name"], *around(t, m["at"])) for k1, k2, t, marks in zip(c["k1"], c["k2"], c["text"], c["marks"], strict=True) for m in marks]
         types = [pa.int64()] * 4 + [pa.binary()] * 2
         return {n: pa.array(x, t) for n, x, t in zip(("k1", "k2", "at", "name", "before", "after"), zip(*out, strict=True), types, strict=True)}
 
-    cut = map_rows(keyed.join(by_text, ["k1", "k2"]).select("k1", "k2", "text", "marks"), cut_out, "k1 long, k2 long, at long, name long, before binary, after binary", 200)
-    partly = cut.repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets, "k1 long, k2 long, at long, starts binary")
-    marks = whole.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
+    def surrounded(some: DataFrame) -> DataFrame:
+        by_text = some.groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "name")).alias("marks"))
+        return map_rows(keyed.join(by_text, ["k1", "k2"]).select("k1", "k2", "text", "marks"), cut_out, "k1 long, k2 long, at long, name long, before binary, after binary", 200)
+
+    crowded = materialize(again.groupBy("name").agg(occurs).filter(F.col("n") > crowd).select("name"))
+    found = whole
+    if not crowded.isEmpty():
+        found = found.unionByName(split_crowds(surrounded(suffixes.join(crowded, "name", "left_semi"))))
+        suffixes = suffixes.join(crowded, "name", "left_anti")
+    partly = surrounded(suffixes).repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets, "k1 long, k2 long, at long, starts binary")
+    marks = found.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
 
     def clean(c: dict[str, list]) -> dict[str, list]:
         out = {"doc_id": pa.array(c["doc_id"], pa.int64()), "n_bytes": [len(t) for t in c["text"]], "n_removed": [], "n_spans": [], "kept": []}

@@ -138,15 +138,26 @@ def test_surrogates(spark, docs, empty):
     assert personal_data.replace_personal_data(empty).count() == 0
 
 
-def test_repeated_strings(docs, empty):
-    texts = [(x[0], (x[1] or "").encode()) for x in invented()]
+def without_repeats(texts: list[tuple]) -> Counter:
+    """What brute force leaves of each text: (doc_id, bytes removed, hash of the rest)."""
     often = Counter(t[p : p + 200] for _, t in texts for p in range(len(t) - 199))
     want = Counter()
     for i, t in texts:
         gone = {q for p in range(len(t) - 199) if often[t[p : p + 200]] > 1 for q in range(p, p + 200)}
         want[i, len(gone), hashlib.sha256(bytes(b for q, b in enumerate(t) if q not in gone)).hexdigest()] += 1
-    assert Counter((r.doc_id, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in repeats.remove_repeats(docs).collect()) == want
-    assert repeats.remove_repeats(empty).count() == 0
+    return want
+
+
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])  # sorted in buckets, or compared by hashes
+def test_repeated_strings(spark, docs, empty, crowd):
+    draw = random.Random(8)
+    noise = lambda n: "".join(draw.choices("abcdefghij ", k=n))
+    passage = noise(600)
+    slices = [(i, noise(draw.randint(0, 250)) + passage[(a := draw.randint(0, 400)) : a + draw.randint(150, 450)] + noise(draw.randint(0, 250))) for i in range(80)]
+    for df, rows in ((docs, invented()), (spark.createDataFrame(slices, "doc_id long, text string"), slices)):
+        got = Counter((r.doc_id, r.n_removed, hashlib.sha256(r.kept).hexdigest()) for r in repeats.remove_repeats(df, crowd).collect())
+        assert got == without_repeats([(x[0], (x[1] or "").encode()) for x in rows])
+    assert repeats.remove_repeats(empty, crowd).count() == 0
 
 
 def test_shards(docs, empty):
