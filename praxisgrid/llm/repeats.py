@@ -149,7 +149,7 @@ def split_crowds(suffixes: DataFrame) -> DataFrame:
     def repeated(ranges: DataFrame, width: int) -> DataFrame:
         lines = map_rows(ranges, lambda c: _shared(c, width), "k1 long, k2 long, at long, name long, first long, core1 long, core2 long, cover long")
         again = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), (F.min("cover") == F.max("cover")).alias("alike")).filter("n > 1")
-        return lines.join(again, key).select("k1", "k2", "at", "first", "alike")
+        return lines.join(materialize(again), key).select("k1", "k2", "at", "first", "alike")
 
     def starts(c: dict[str, list], width: int) -> dict[str, list]:
         bits = (np.arange(REACH + 1) - np.array(c["first"], dtype=np.int64)[:, None]) // width == 0
@@ -204,13 +204,17 @@ def remove_repeats(df: DataFrame, crowd: int = CROWD) -> DataFrame:
     sampled = map_rows(keyed.filter(F.octet_length("text") >= LENGTH).select("k1", "k2", "text"), samples, "k1 long, k2 long, at long, name long, near long")
     occurs = F.count(F.lit(1)).alias("n")
     # Most sampled strings occur once; only the others are written and looked at further.
-    names = sampled.groupBy("name").agg(occurs).filter("n > 1").select("name")
+    # Counts are stored before they are joined: a join right on top of an aggregation could
+    # not deal the rows of a frequent string to several tasks.
+    names = materialize(sampled.groupBy("name").agg(occurs).filter("n > 1").select("name", (F.col("n") > crowd).alias("crowded")))
     path = fresh_dir(df.sparkSession, "repeats") + "/sample.parquet"
     sampled.join(names, "name").write.parquet(path)
     again = df.sparkSession.read.parquet(path)
-    kinds = again.groupBy("name", "near").agg(occurs, F.min(F.struct("k1", "k2", "at")).alias("first"))
-    whole = again.join(kinds.filter("n > 1").select("name", "near"), ["name", "near"]).select("k1", "k2", "at", F.lit(ALL_STARTS).alias("starts"))
+    kinds = again.groupBy("name", "near", "crowded").agg(occurs, F.min(F.struct("k1", "k2", "at")).alias("first"))
+    copied = materialize(kinds.filter("n > 1").select("name", "near"))
+    found = again.join(copied, ["name", "near"]).select("k1", "k2", "at", F.lit(ALL_STARTS).alias("starts"))
     # Where kinds of surroundings differ, one suffix stands for all copies of its kind.
+    crowds, kinds = kinds.filter("crowded"), kinds.filter("not crowded")
     unsettled = kinds.groupBy("name").agg(occurs, F.min("n").alias("least")).filter("n > 1 and least = 1").select("name")
     suffixes = kinds.join(unsettled, "name").select("first.*", "name")
 
@@ -223,11 +227,8 @@ def remove_repeats(df: DataFrame, crowd: int = CROWD) -> DataFrame:
         by_text = some.groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "name")).alias("marks"))
         return map_rows(keyed.join(by_text, ["k1", "k2"]).select("k1", "k2", "text", "marks"), cut_out, "k1 long, k2 long, at long, name long, before binary, after binary", 200)
 
-    crowded = materialize(again.groupBy("name").agg(occurs).filter(F.col("n") > crowd).select("name"))
-    found = whole
-    if not crowded.isEmpty():
-        found = found.unionByName(split_crowds(surrounded(suffixes.join(crowded, "name", "left_semi"))))
-        suffixes = suffixes.join(crowded, "name", "left_anti")
+    if not again.filter("crowded").isEmpty():
+        found = found.unionByName(split_crowds(surrounded(crowds.select("first.*", "name"))))
     partly = surrounded(suffixes).repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets, "k1 long, k2 long, at long, starts binary")
     marks = found.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
 
