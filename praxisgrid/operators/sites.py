@@ -53,6 +53,11 @@ RECORD_COLUMNS = [
     "website",
     "hbsnr",
     "gmaps_link",
+    "phone_list",
+    "email_list",
+    "website_list",
+    "address_lines",
+    "fetched_at",
     "errors",
 ]
 
@@ -73,6 +78,7 @@ _RECORD_TYPES = {
     "website": "string",
     "hbsnr": "string",
     "gmaps_link": "string",
+    "address_lines": "array<string>",
 }
 
 
@@ -132,6 +138,8 @@ def extract_site(captures: DataFrame, spec: SiteSpec, *stages: Callable[[DataFra
     for c, t in _RECORD_TYPES.items():
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast(t))
+    # A site without lists of its own has at most one value.
+    df = df.withColumns({f"{c}_list": F.array(c) for c in ("phone", "email", "website") if f"{c}_list" not in df.columns})
     out = df.select(*RECORD_COLUMNS, *spec.extras)
     for stage in stages:
         out = out.transform(stage)
@@ -172,7 +180,9 @@ def _bremen_fields(c):
             F.size(c("addr")) >= 2,
             F.concat(F.get(c("addr"), 0), F.lit(", "), F.get(c("addr"), 1), F.lit(", Germany")),
         ),
+        "address_lines": F.slice(c("addr"), 1, 2),
         "phone": T.join_values(c("tel")),
+        "phone_list": c("tel"),
     }
 
 
@@ -233,6 +243,7 @@ def _hamburg_fields(c):
         "specialty_list": specs,
         "specialties": T.join_values(specs),
         "address": F.concat(F.get(head, 1), F.get(head, 2), F.lit(", Germany")),
+        "address_lines": F.slice(head, 2, 2),
         "phone": F.when(h3.contains("Tel."), T.clean_text(F.replace(h3, F.lit("Tel."), F.lit("")))),
         "website": F.when(h4.contains("Internet"), c("head_link")),
     }
@@ -301,7 +312,9 @@ def _berlin_fields(c):
             F.size(addr) >= 2,
             F.concat(T.clean_text(F.get(addr, 0)), F.lit(", "), T.clean_text(F.get(addr, 1)), F.lit(", Germany")),
         ),
+        "address_lines": T.clean_all(F.slice(addr, 1, 2)),
         "phone": T.join_values(phones),
+        "phone_list": phones,
         "email": T.first(emails),
         "website": T.first(sites),
     }
@@ -365,6 +378,7 @@ def _brandenburg_fields(c):
         "remarks": T.clean_text(T.last(c("titles"))),
         "location_name": F.get(contact, 1),
         "address": F.concat(F.get(contact, 2), F.lit(", "), town, F.lit(", Germany")),
+        "address_lines": F.array(F.get(contact, 2), town),
     }
 
 
@@ -430,7 +444,9 @@ def _baden_fields(c):
             F.size(addr) >= 3,
             F.concat(F.get(addr, 1), F.lit(", "), F.get(addr, 2), F.lit(", Germany")),
         ),
+        "address_lines": F.slice(addr, 2, 2),
         "phone": T.join_values(phones),
+        "phone_list": phones,
         "email_list": emails,
         "website_list": websites,
         "email": T.join_values(emails),
@@ -453,7 +469,7 @@ BADEN = SiteSpec(
         "bad_map_link": c("map_invalid"),
     },
     block=BADEN_BLOCK,
-    extras=("lanr_value", "lanr_invalid", "map_link", "map_invalid", "email_list", "website_list"),
+    extras=("lanr_value", "lanr_invalid", "map_link", "map_invalid"),
 )
 
 
@@ -504,10 +520,14 @@ def _bayern_fields(c):
         "specialties": T.join_values(specs),
         "town_line": T.last(addr),
         "address": F.when(ok_addr, F.concat(street, F.lit(", "), town, F.lit(", Germany"))),
+        "address_lines": F.when(ok_addr, F.array(street, town)),
         "location_name": F.when(ok_addr, F.concat(street, F.lit(" "), town)),
         "phone": T.join_values(phones),
         "email": T.join_values(mails),
         "website": T.join_values(sites),
+        "phone_list": phones,
+        "email_list": mails,
+        "website_list": sites,
     }
 
 
@@ -569,6 +589,7 @@ def _baden_repair(c):
         "website": T.join_values(websites, " "),
         "lanr": F.when(digits.rlike("^[0-9]+$"), digits),
         "phone": T.join_values(phones),
+        "phone_list": phones,
     }
 
 
@@ -585,12 +606,16 @@ def _bayern_repair(c):
         "first_name": F.when(person, names["first"]),
         "last_name": F.when(person, names["last"]),
         "website": T.join_values(sites),
+        "website_list": sites,
     }
 
 
 def _brandenburg_repair(c):
     contact = c("contact")
-    return {"address": F.concat(F.get(contact, 2), F.lit(", "), F.get(contact, 3), F.lit(", Germany"))}
+    return {
+        "address": F.concat(F.get(contact, 2), F.lit(", "), F.get(contact, 3), F.lit(", Germany")),
+        "address_lines": F.slice(contact, 3, 2),
+    }
 
 
 def _hamburg_repair(c):

@@ -74,6 +74,7 @@ LINK_CACHE = StructType(
 
 SCHEMAS = {
     "captures": CAPTURES,
+    "earlier_captures": CAPTURES,
     "crawl_requests": CRAWL_REQUESTS,
     "start_pages": START_PAGES,
     "postal_lookup": POSTAL_LOOKUP,
@@ -94,6 +95,11 @@ def captures(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "captures")
 
 
+def all_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The captures of this crawl and of the earlier one."""
+    return captures(spark, root).unionByName(read_table(spark, root, "earlier_captures"))
+
+
 def crawl_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_requests")
 
