@@ -5,22 +5,26 @@ keyed surrogate of the same kind and format: letters stay letters of their scrip
 digits digits, hexadecimal strings hexadecimal, IP addresses valid, card numbers keep their
 check digit, and first names their gender.  The replacement permutes all strings of one
 format, so different originals never share a surrogate, and the same original has the same
-one everywhere.  A check over all distinct originals makes sure that no surrogate is
-somebody's real value; if one is, the key is varied.
+one everywhere.  A check over all distinct originals finds surrogates that are somebody's
+real value; their originals get others, drawn again until every one is free.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import fresh_dir
 from .common import documents
 
 KEY = "surrogates"
-#: Times the key is varied at most; beyond, formats are so full that some surrogate must be real.
-MOST_KEYS = 4
+#: Draws after which surrogates grow longer, where their format allows it.
+SAME_LENGTH = 2
+#: Draws after which a format counts as full, which is an error.
+MOST_DRAWS = 60
 
 TITLE = r"(?:Mrs?|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Господин|Госпожа)\.? "
 PATTERNS = [
@@ -133,16 +137,60 @@ def found(text: Column) -> Column:
     return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
-def safe_key(df: DataFrame, key: str = KEY) -> str:
-    """``key``, varied until no surrogate in ``df`` is the real value of another original and no
-    two originals share one."""
-    originals = df.select(F.explode(found(F.col("text"))).alias("value")).distinct()
-    for n in range(MOST_KEYS):
-        varied = f"{key}/{n}"
-        both = originals.select("value", F.lit(1).alias("real")).unionByName(originals.select(surrogate(F.col("value"), F.lit(varied)).alias("value"), F.lit(0).alias("real")))
-        if both.groupBy("value").count().filter("count > 1").isEmpty():
-            return varied
-    return varied
+def redrawn(value: Column, key: str, draw: int) -> Column:
+    """Another surrogate for a string whose first one is taken.
+
+    The key depends on the string, so two strings that met once go apart.  Characters that the
+    permutation leaves alone are replaced before it, and after some draws names, credentials,
+    mail addresses and international numbers grow, so that short formats do not run full."""
+    more = max(0, draw - SAME_LENGTH)
+    head = F.regexp_extract(value, KEPT, 0)
+    rest = F.substring(value, F.length(head) + 1, F.length(value))
+    plain = F.regexp_replace(F.regexp_replace(rest, r"[\p{Lu}&&[^A-ZА-Я]]", "B"), r"[\p{L}&&[^A-Za-zА-Яа-я]]", "b")
+    masked = F.when(rest.rlike(r"[0-9\p{L}]"), plain).otherwise(F.regexp_replace(rest, ".", "b"))
+    wider = (
+        F.when(head.rlike("^" + TITLE), F.concat(head, plain, F.lit(("ab" * more)[:more])))
+        .when(head.rlike("[=:]"), F.concat(head, masked, F.lit("0" * more)))
+        .when(head.startswith("+"), F.concat(value, F.lit("0" * more)))
+        .when((head == "") & F.contains(value, F.lit("@")), F.concat(F.lit(("ab" * more)[:more]), value))
+        .otherwise(value)
+    )
+    # Bound by a lambda, ``wider`` is worked out once and not at each of its uses.
+    return F.transform(F.array(wider), lambda w: surrogate(w, F.concat(F.lit(f"{key}/{draw}/"), value)))[0]
+
+
+def _free(drawn: DataFrame, taken: DataFrame) -> DataFrame:
+    """The rows (value, new) of ``drawn`` whose ``new`` is not in ``taken``; of several rows with
+    the same ``new``, one."""
+    both = drawn.select("new", "value", F.lit(0).alias("real")).unionByName(taken.select("new", F.lit(None).cast("string").alias("value"), F.lit(1).alias("real")))
+    return both.groupBy("new").agg(F.min("value").alias("value"), F.max("real").alias("real")).filter("real = 0").select("value", "new")
+
+
+def exceptions(originals: DataFrame, key: str, folder: str) -> DataFrame | None:
+    """Surrogates (value, new) for those of the distinct ``originals`` whose first surrogate is
+    the real value of an original or that of another one; None if there are no such.
+
+    Each draw is written under ``folder``, so the work of a draw does not grow with those before."""
+    spark = originals.sparkSession
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema("value string, new string").parquet(f"{folder}/{name}")
+
+    first = kept(originals.select("value", surrogate(F.col("value"), F.lit(key)).alias("new")), "first")
+    real = first.select(F.col("value").alias("new"))
+    left = kept(first.join(_free(first, real), "value", "left_anti"), "left-0")
+    taken, settled = real.unionByName(first.select("new")), None
+    for draw in range(1, MOST_DRAWS + 1):
+        if left.isEmpty():
+            return settled
+        drawn = kept(left.select("value", redrawn(F.col("value"), key, draw).alias("new")), f"drawn-{draw}")
+        kept(_free(drawn, taken if settled is None else taken.unionByName(settled.select("new"))), f"settled/draw={draw}")
+        settled = spark.read.schema("value string, new string").parquet(*[f"{folder}/settled/draw={n}" for n in range(1, draw + 1)])
+        left = kept(drawn.join(settled, "value", "left_anti"), f"left-{draw}")
+    if left.isEmpty():
+        return settled
+    raise ValueError(f"no free surrogates for {left.count()} values: their formats are full")
 
 
 def replace_personal_data(df: DataFrame, key: str = KEY) -> DataFrame:
@@ -151,10 +199,24 @@ def replace_personal_data(df: DataFrame, key: str = KEY) -> DataFrame:
 
     Pieces between the finds and the surrogates are put together again, so a text takes time
     in proportion to its length."""
-    chosen, text = F.lit(safe_key(df, key)), F.col("text")
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, "surrogates")
+    df.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(found(F.col("text")))).alias("value")).write.parquet(f"{folder}/finds")
+    finds = spark.read.schema("text_key long, value string").parquet(f"{folder}/finds")
+    others = exceptions(finds.select("value").distinct(), key, folder)
+    if others is None:
+        return df.withColumn("text", _replaced(F.col("text"), lambda v: surrogate(v, F.lit(key))))
+    # Texts that share a key share a map, which only adds entries that they do not look up.
+    finds.join(others, "value").groupBy("text_key").agg(F.map_from_entries(F.collect_set(F.struct("value", "new"))).alias("others")).write.parquet(f"{folder}/by-text")
+    by_text = spark.read.schema("text_key long, others map<string, string>").parquet(f"{folder}/by-text")
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.xxhash64("text").alias("text_key")).join(by_text, "text_key", "left")
+    text = _replaced(F.col("row.text"), lambda v: F.coalesce(F.col("others")[v], surrogate(v, F.lit(key))))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in df.columns])
+
+
+def _replaced(text: Column, new: Callable[[Column], Column]) -> Column:
     between = F.split(text, PERSONAL, -1)
-    replaced = F.array_join(F.zip_with(between, F.transform(found(text), lambda v: surrogate(v, chosen)), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return df.withColumn("text", F.when(F.size(found(text)) > 0, replaced).otherwise(text))
+    replaced = F.array_join(F.zip_with(between, F.transform(found(text), new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(F.size(found(text)) > 0, replaced).otherwise(text)
 
 
 def replace_in_documents(spark: SparkSession, root: str) -> DataFrame:

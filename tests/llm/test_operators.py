@@ -138,6 +138,20 @@ def test_surrogates(spark, docs, empty):
     assert personal_data.replace_personal_data(empty).count() == 0
 
 
+def test_no_surrogate_is_real(spark):
+    """Values that no permutation changes, and short formats of which most values are real."""
+    # Invented names and credentials.
+    short = [f"Dr. {a}{b}" for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    first = [f"Frau {x}" for x in personal_data.FIRST_NAMES[0]]
+    values = [*short, *first, "password: ********", "Dr. Παπάς", "+100000", "a@b.co"]
+    df = spark.createDataFrame([(i, f"{v} / {v}", "x") for i, v in enumerate(values)], "doc_id long, text string, others string")
+    rows = personal_data.replace_personal_data(df).orderBy("doc_id").collect()
+    parts = [r.text.split(" / ") for r in rows]
+    assert all(a == b for a, b in parts)
+    assert len({a for a, _ in parts} | set(values)) == 2 * len(values)
+    assert {r.others for r in rows} == {"x"}
+
+
 def without_repeats(texts: list[tuple]) -> Counter:
     """What brute force leaves of each text: (doc_id, bytes removed, hash of the rest)."""
     often = Counter(t[p : p + 200] for _, t in texts for p in range(len(t) - 199))
