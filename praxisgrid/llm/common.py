@@ -41,3 +41,26 @@ def as_bytes(column: pa.Array) -> pa.Array:
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
         return column.cast(pa.binary() if pa.types.is_string(column.type) else pa.large_binary())
     return column
+
+
+def pieces(words: list[bytes], width: int, shared: int) -> list[bytes]:
+    """``words`` with those of more than ``width`` bytes cut into parts of at most that length.
+
+    Neighbouring parts share at least ``shared`` bytes and are cut between characters.  Scripts
+    without spaces have whole sentences for words."""
+    if max(map(len, words), default=0) <= width:
+        return words
+    out = []
+    for word in words:
+        at = 0
+        while len(word) - at > width:
+            end = _character(word, at + width)
+            out.append(word[at:end])
+            at = _character(word, end - shared)
+        out.append(word[at:])
+    return out
+
+
+def _character(text: bytes, at: int) -> int:
+    """Where the UTF-8 character that ``at`` is in begins."""
+    return next((k for k in range(at, at - 4, -1) if text[k] & 0xC0 != 0x80), at)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, map_rows
+from .common import documents, map_rows, pieces
 from .labels import held_out, sample
 
 #: Labelled rows learned from, per label value, at most.
@@ -26,20 +26,23 @@ ROWS, WIDTH, EPOCHS, RATE = 1 << 16, 10, 12, 0.5
 THRESHOLD = 0.7
 FOLDS, KEPT_BACK = 4, 2
 KEPT_WORDS = 300_000
+#: Longer words are read in parts of so many bytes.
+LONGEST_WORD = 64
 
 
 def features(word: bytes) -> list[int]:
     """Hashed rows of a word and of its runs of three and four bytes, with its ends marked."""
-    marked = b"<" + word[:64] + b">"
+    marked = b"<" + word + b">"
     grams = {marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)}
     return [crc32(g) % ROWS for g in (b"=" + word, *grams)]
 
 
 def tokens(text: bytes) -> Iterable[bytes]:
     """The words; one that repeats the word before it becomes a token of its own, so that
-    stuttering text looks alike whatever word it repeats."""
+    stuttering text looks alike whatever word it repeats.  Long words come in parts that share
+    all n-grams across their borders."""
     words = text.split()
-    return [b"\0again" if a == b else a for a, b in zip(words, [b"", *words], strict=False)]
+    return pieces([b"\0again" if a == b else a for a, b in zip(words, [b"", *words], strict=False)], LONGEST_WORD, 3)
 
 
 def train(rows: list[tuple[int, np.ndarray, np.ndarray]], seed: int = 5) -> tuple[np.ndarray, float]:

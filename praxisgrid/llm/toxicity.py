@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, map_rows
+from .common import documents, map_rows, pieces
 from .labels import held_out, sample
 
 #: Labelled rows learned from, per label value, at most.
@@ -32,6 +32,8 @@ WORD_WIDTH = GRAM_WIDTH = STATE = 8
 #: Words and n-grams with vectors: the most telling ones of the sample.
 MOST_FEATURES = 30_000
 GRAMS = (4, 6, 8)
+#: Longer words are read in parts of so many bytes.
+LONGEST_WORD = 48
 EPOCHS, BATCH, RATE = 6, 64, 0.01
 FOLDS, KEPT_BACK = 5, 0
 KEPT_WORDS = 200_000
@@ -40,13 +42,14 @@ STRIP = b".,;:!?\"'()[]*#$%&|"
 
 def word_features(word: bytes) -> set[bytes]:
     """A word (its ends marked) and its byte n-grams."""
-    marked = b"<" + word[:48] + b">"
+    marked = b"<" + word + b">"
     return {marked} | {marked[i : i + n] for n in GRAMS for i in range(len(marked) - n + 1)}
 
 
 def split(text: bytes) -> list[bytes]:
-    """Lower-case words without the punctuation around them."""
-    return [w.strip(STRIP) for w in text.decode().lower().encode().split()]
+    """Lower-case words without the punctuation around them, long ones in parts that share all
+    n-grams across their borders."""
+    return pieces([w.strip(STRIP) for w in text.decode().lower().encode().split()], LONGEST_WORD, max(GRAMS) - 1)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -130,7 +133,7 @@ class Lexicon:
         """Line of each word's own vector, number of its n-grams with vectors, their lines."""
         own, sizes, flat = [], [], []
         for w in words:
-            marked = b"<" + w[:48] + b">"
+            marked = b"<" + w + b">"
             first = self.at.get(marked, 0)
             grams = [k for f in word_features(w) if f != marked and (k := self.at.get(f, 0))]
             own.append(first)

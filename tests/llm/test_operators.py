@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from praxisgrid.llm import bpe, mixing, personal_data, quality_rules, repeats, sharding, simhash, sketches, toxicity
+from praxisgrid.llm import bpe, mixing, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash, sketches, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string"
 
@@ -183,6 +183,17 @@ def test_shards(docs, empty):
     assert sharding.shuffle_to_shards(empty).count() == 0
 
 
+def test_long_words_are_read_to_their_end():
+    """Text without spaces is one word; each of its n-grams counts, wherever it stands."""
+    text = "".join(chr(0x4E00 + k) + "a" * (k % 3) for k in range(200)).encode()
+    for n, found in ((8, toxicity.split(text)), (4, quality_classifier.tokens(text))):
+        assert {text[i : i + n] for i in range(len(text) - n + 1)} == {w[i : i + n] for w in found for i in range(len(w) - n + 1)}
+        assert max(map(len, found)) <= 64
+        assert all(w.decode() for w in found)
+    in_full = {g for w in toxicity.split(text) for g in toxicity.word_features(w)}
+    assert text[-8:] in in_full
+
+
 def test_network_gradients():
     draw = np.random.default_rng(0)
     net = toxicity.Network(3)
