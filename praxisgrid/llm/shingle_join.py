@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ship
@@ -37,6 +37,10 @@ SIGNATURE = 16
 BUCKETS, AT_ONCE = 1 << 20, 1 << 22
 #: Entries below a node of the tree, documents of a group in one task, and node pairs looked at together.
 FAN, BLOCK, PAIRS = 8, 2000, 1 << 16
+#: Bits in the map of wanted texts, and in one value of it.
+MARKS, PAGE = 1 << 23, 1 << 15
+#: What tells one row from another.
+KEY = "xxhash64(doc_id, text) as key"
 MIX = np.random.default_rng(12).integers(0, 1 << 63, 2 * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -52,7 +56,8 @@ def shingles(text: bytes, width: int = WIDTH) -> np.ndarray:
     for k in range(size):
         out = (out ^ h[k : len(h) - size + 1 + k]) * MIX[k % len(MIX)]
         out ^= out >> np.uint64(32)
-    return np.unique(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def node_of(found: np.ndarray) -> int:
@@ -198,27 +203,63 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from settle(pa.Table.from_batches(held))
 
 
-def candidates(members: DataFrame, seekers) -> DataFrame:
+def fits(reach, size, other_reach, other_size) -> Column:
+    """Whether two sets can be alike by their sizes and what they have from a shared shingle on."""
+    return (100 + ALIKE) * F.least(reach, other_reach) >= ALIKE * (F.col(size) + F.col(other_size))
+
+
+def candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Distinct pairs ``(src, dst)`` of nodes that may be alike, one of them a seeker of a group
-    they share.  ``members``: ``token, node, size, reach, bits, component`` and the group's
-    ``centre`` and ``centre_component``; ``seekers``: which of them seek."""
-    members = members.withColumn("seeks", seekers)
-    sizes = materialize(members.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_if("seeks").alias("n_seek")).filter("n_seek > 0 and n > 1"))
+    they share.  ``members``: ``token, node, size, reach, component, seeks`` and the numbers of
+    members and seekers of the group, ``n`` and ``n_seek``; ``nodes``: ``node, bits``."""
     # A group is a grid: its members are dealt to rows and its seekers to columns, about BLOCK to each.
-    rows, cols = F.ceil(F.col("n") / BLOCK).cast("int"), F.ceil(F.col("n_seek") / BLOCK).cast("int")
-    own = members.join(sizes, "token")
-    all_of = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    own = members.withColumns({"rows": F.ceil(F.col("n") / BLOCK).cast("int"), "cols": F.ceil(F.col("n_seek") / BLOCK).cast("int")})
+    own = own.join(nodes, "node")
+    dealt = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     keep = ["token", "node", "size", "reach", "bits", "component"]
-    dealt = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
-    others = own.select(*keep, F.lit(False).alias("seeks"), dealt(rows).alias("row"), all_of(cols).alias("col"))
-    seek = own.filter("seeks").select(*keep, F.lit(True).alias("seeks"), all_of(rows).alias("row"), dealt(cols).alias("col"))
-    cells = others.unionByName(seek).repartition("token", "row", "col").sortWithinPartitions("token", "row", "col", "size")
+    roles = F.explode(F.when(F.col("seeks"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))).alias("seeks")
+    own = own.select(*keep, "rows", "cols", roles)
+    row = F.when(F.col("seeks"), F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(dealt("rows")))
+    col = F.when(F.col("seeks"), F.array(dealt("cols"))).otherwise(F.sequence(F.lit(0), F.col("cols") - 1))
+    cells = own.select(*keep, "seeks", F.explode(row).alias("row"), col.alias("cols")).select(*keep, "seeks", "row", F.explode("cols").alias("col"))
+    cells = cells.repartition("token", "row", "col").sortWithinPartitions("token", "row", "col", "size")
     return cells.mapInArrow(_search, "src long, dst long").distinct()
 
 
 # ---- over all documents ----------------------------------------------------------------
 
 
+def full_sets(texts: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, shingles)`` of all nodes in ``pairs``, built again from the texts.
+
+    Most texts are in no pair.  A bitmap of fixed size, in which the wanted ones are marked, keeps
+    nearly all others from being read or moved.  A repeated row gives its set once per task."""
+    ends = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
+    wanted = nodes.join(ends, "node").select("key")
+    mark = F.pmod("key", F.lit(MARKS))
+    pages = wanted.groupBy((mark / PAGE).cast("int").alias("page")).agg(F.bitmap_construct_agg(mark % PAGE).alias("bits")).collect()
+    marks = np.zeros(MARKS // 8, dtype=np.uint8)
+    for p in pages:
+        marks[p["page"] * PAGE // 8 : (p["page"] + 1) * PAGE // 8] = np.frombuffer(p["bits"], dtype=np.uint8)
+
+    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            at = keys % MARKS
+            new = (marks[at // 8] >> (at % 8).astype(np.uint8) & 1).astype(bool)
+            for k in np.flatnonzero(new).tolist():
+                new[k] = keys[k] not in seen
+                seen.add(int(keys[k]))
+            some = batch.filter(pa.array(new))
+            for k in range(0, some.num_rows, 200):
+                part = some.slice(k, 200)
+                sets = [shingles(t) for t in part["text"].cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+
+    return texts.select(F.expr(KEY), "text").mapInArrow(build, "node long, shingles binary")
+
+
 def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` whose sets (``node, shingles``) are alike."""
 
@@ -249,52 +290,47 @@ def similar_groups(df: DataFrame) -> DataFrame:
 
     def describe(c: dict[str, list]) -> dict[str, list]:
         sets = [shingles(t) for t in c["text"]]
-        light = [int((frequency[_bucket(s)] == 0).sum()) for s in sets]
-        return {"doc_id": pa.array(c["doc_id"], pa.int64()), "key": c["key"], "node": [node_of(s) for s in sets], "size": [len(s) for s in sets], "light": light, "bits": [signature(s) for s in sets]}
-
-    def first_shingles(c: dict[str, list]) -> dict[str, list]:
-        sets = [s for t in c["text"] if len(s := shingles(t))]
         tops = [prefix(s, frequency) for s in sets]
-        n = [len(t) for t in tops]
+        ends = np.cumsum([0, *map(len, tops)])
         return {
-            "token": pa.array(np.concatenate([*tops, np.zeros(0, dtype=np.uint64)]).view(np.int64)),
-            "node": pa.array(np.repeat(np.array([node_of(s) for s in sets], dtype=np.int64), n)),
-            "place": pa.array(_count_up(np.array(n, dtype=np.int64)).astype(np.int32)),
+            "doc_id": pa.array(c["doc_id"], pa.int64()), "key": c["key"], "node": [node_of(s) for s in sets], "size": [len(s) for s in sets],
+            "light": [int((frequency[_bucket(s)] == 0).sum()) for s in sets], "bits": [signature(s) for s in sets],
+            "tops": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tops).view(np.int64))),
         }
 
-    key = F.xxhash64("doc_id", "text").alias("key")
-    rows = materialize(map_rows(own.select("doc_id", key, "text"), describe, "doc_id long, key long, node long, size long, light long, bits binary"))
+    rows = materialize(map_rows(own.select("doc_id", F.expr(KEY), "text"), describe, "doc_id long, key long, node long, size long, light long, bits binary, tops array<long>"))
     nodes = rows.filter("size > 0").groupBy("node").agg(*[F.first(c).alias(c) for c in ("key", "size", "light", "bits")])
-    tops = map_rows(own.select("text"), first_shingles, "token long, node long, place int")
-    # Most first shingles are in one text only; they are counted before anything moves.
+    tops = rows.select("node", F.posexplode("tops").alias("place", "token"))
+    # Most first shingles are in one text only; they are counted before anything else moves.
     shared = materialize(tops.groupBy("token").count().filter("count > 1").select("token"))
-    groups = tops.join(shared, "token").distinct().join(nodes, "node").withColumn("reach", F.col("size") - F.col("place"))
-    groups = materialize(groups.select("token", "node", "size", "reach", "light", "bits"))
+    places = tops.join(shared, "token").distinct()
+    groups = materialize(places.join(nodes.select("node", "size", "light"), "node").select("token", "node", "size", "light", (F.col("size") - F.col("place")).alias("reach")))
 
     # The centre has the fewest shingles of its own, as the source of near copies does.
-    centres = materialize(groups.groupBy("token").agg(F.min_by("node", F.struct("light", "node")).alias("centre"), F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("token", "centre"))
-    members = groups.join(centres, "token")
-    first = materialize(candidates(members.withColumn("component", F.col("node")), F.col("node") == F.col("centre")))
-    # Sets are built again from the texts, for documents that share a first shingle with another.
-    some = nodes.join(members.select("node").distinct(), "node", "left_semi").select("key", "node")
-
-    def full_sets(c: dict[str, list]) -> dict[str, list]:
-        return {"node": c["node"], "shingles": [shingles(t).tobytes() for t in c["text"]]}
-
-    texts = own.select(key, "text").join(materialize(some), "key").select("node", "text")
-    sets = materialize(map_rows(texts, full_sets, "node long, shingles binary", 200).dropDuplicates(["node"]))
-    links = materialize(alike(first, sets))
+    centre = F.min_by(F.struct("node", "size", "reach"), F.struct("light", "node")).alias("centre")
+    centres = materialize(groups.groupBy("token").agg(F.count(F.lit(1)).alias("n"), centre).filter("n > 1").select("token", "n", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("node", "size", "reach")]))
+    members = groups.drop("light").join(centres, "token")
+    is_centre = F.col("node") == F.col("centre_node")
+    near = members.withColumns({"component": F.col("node"), "seeks": is_centre, "n_seek": F.lit(1)})
+    near = near.filter(is_centre | fits("reach", "size", "centre_reach", "centre_size"))
+    signatures = nodes.select("node", "bits")
+    first = materialize(candidates(near, signatures))
+    links = materialize(alike(first, full_sets(own, first, nodes)))
 
     def labels(links: DataFrame) -> DataFrame:
         ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
         return materialize(connected_components(ends, links))
 
+    # Now whoever is not connected to the centre is compared with the whole group.
     known = labels(links)
     label = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
-    open_ = members.join(label("node"), "node", "left").join(label("centre"), "centre", "left")
-    open_ = open_.withColumn("component", F.coalesce("node_component", "node"))
-    rest = candidates(open_, F.col("component") != F.coalesce("centre_component", "centre"))
-    more = materialize(alike(rest.join(first, ["src", "dst"], "left_anti"), sets))
+    placed = members.select("token", "node", "size", "reach", "n", "centre_node").join(label("node"), "node", "left").join(label("centre_node"), "centre_node", "left")
+    placed = placed.select("token", "node", "size", "reach", "n", F.coalesce("node_component", "node").alias("component"), (F.coalesce("node_component", "node") != F.coalesce("centre_node_component", "centre_node")).alias("seeks"))
+    of_seekers = lambda f, c: f(F.when(F.col("seeks"), F.col(c))).alias(f"seek_{c}")
+    seekers = materialize(placed.groupBy("token").agg(F.count_if("seeks").alias("n_seek"), of_seekers(F.min, "size"), of_seekers(F.max, "reach")).filter("n_seek > 0"))
+    open_ = placed.join(seekers, "token").filter(F.col("seeks") | fits("reach", "size", "seek_reach", "seek_size"))
+    rest = materialize(candidates(open_, signatures).join(first, ["src", "dst"], "left_anti"))
+    more = materialize(alike(rest, full_sets(own, rest, nodes)))
     if not more.isEmpty():
         known = labels(links.unionByName(more))
     grouped = rows.join(known, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component"))
