@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import clean_text, col
+from .text import clean_text, col, one_space
 
 # The 61-character ring the Baden directory scrambles e-mail addresses with (it has no 0).
 EMAIL_RING = "123456789qwertzuiopasdfghjklyxcvbnmMNBVCXYLKJHGFDSAPOIUZTREWQ"
@@ -62,10 +62,14 @@ def labeled_phones(lines: Column, labels: list[str]) -> Column:
     return F.transform(F.filter(lines, keep), lambda x: F.split_part(x, F.lit(":"), F.lit(2)))
 
 
-def split_address(town_line: Column | str) -> Column:
-    """``struct(postal_code, city)`` from a ``<postal code> <town>`` line: a leading run
-    of digits is the postal code (kept as text), the rest, trimmed, the town."""
-    c = col(town_line)
-    postal = F.regexp_extract(c, r"^\s*([0-9]{4,5})(?:\s|$)", 1)
-    city = F.regexp_replace(F.regexp_replace(c, r"^\s*[0-9]{4,5}(?:\s+|$)", ""), r"(?U)^\s+|\s+$", "")
-    return F.struct(F.nullif(postal, F.lit("")).alias("postal_code"), F.nullif(city, F.lit("")).alias("city"))
+def split_address(lines: Column | str) -> Column:
+    """``struct(street, postal_code, town)`` of the two lines of an address, white space collapsed.
+    The postal code is the town line's first word if it has five digits, as text; else it is NULL
+    and the town is the whole line."""
+    street, town_line = one_space(F.get(col(lines), 0)), one_space(F.get(col(lines), 1))
+    has_code = town_line.rlike("^[0-9]{5}( |$)")
+    return F.struct(
+        street.alias("street"),
+        F.when(has_code, F.left(town_line, F.lit(5))).alias("postal_code"),
+        F.when(has_code, F.substring(town_line, 7, 1 << 30)).otherwise(town_line).alias("town"),
+    )

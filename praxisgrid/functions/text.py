@@ -89,3 +89,8 @@ def first(arr: Column) -> Column:
 
 def last(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(-1))
+
+
+def one_space(c: Column | str) -> Column:
+    """Runs of white space as one space, none at the ends."""
+    return strip_ws(F.regexp_replace(col(c), r"(?U)[\s\x1c-\x1f]+", " "))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 from .. import ship
 from ..functions import markup
@@ -62,14 +62,6 @@ def split_records(df: DataFrame, block: markup.Block, html: str = "html") -> Dat
     )
 
 
-def collect_ordered(df: DataFrame, keys: list[str], order: str, value: str, name: str | None = None) -> DataFrame:
-    """Gather ``value`` from several rows of one group into an array in ``order``
-    (for values of one record spread over rows, such as table rows).  Partial
-    aggregation builds per-task lists before the shuffle."""
-    gathered = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return df.groupBy(*keys).agg(F.transform(gathered, lambda s: s["v"]).alias(name or value))
-
-
 # ---- partial responses --------------------------------------------------------------
 
 _UPDATE = r"(?s)<update\b([^>]*)>(.*?)</update>"
@@ -112,12 +104,5 @@ def text(doc: Column | str, path: str) -> Column:
     return F.get(texts(doc, path), 0)
 
 
-def count(doc: Column | str, path: str) -> Column:
-    return F.xpath_int(col(doc), F.lit(f"count({path})"))
-
-
 def exists(doc: Column | str, path: str) -> Column:
     return F.xpath_boolean(col(doc), F.lit(f"boolean({path})"))
-
-
-PARTIAL_UPDATE = StructType([StructField("update_id", StringType()), StructField("content", StringType())])

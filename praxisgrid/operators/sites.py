@@ -517,6 +517,7 @@ def _bayern_fields(c):
         "last_name": F.when(person, names["last"]),
         "remarks": T.join_values(remarks),
         "specialty_list": specs,
+        "main_specialties": T.drop_blank(T.clean_all(c("spec_a"))),
         "specialties": T.join_values(specs),
         "town_line": T.last(addr),
         "address": F.when(ok_addr, F.concat(street, F.lit(", "), town, F.lit(", Germany"))),
@@ -542,7 +543,7 @@ BAYERN = SiteSpec(
         "short_address": F.size(c("addr")) < 2,
     },
     block=BAYERN_BLOCK,
-    extras=("is_person", "town_line"),
+    extras=("is_person", "town_line", "main_specialties"),
 )
 
 

@@ -10,14 +10,18 @@ as too late; watermarks still bound state on an endless stream.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from .. import ship
 from ..operators import sites as S
 from ..operators.directory import numbered_records
 from ..functions.urls import request_key_sql
 from ..operators.requests import with_request_key
-from ..operators.snapshot import SnapshotTable
 from ..sources.tables import has_html, is_ok, read_stream
 from .sinks import ChangeLog, StreamRun
 
@@ -65,39 +69,43 @@ def _changelog_run(spark, name, base, stream: DataFrame) -> tuple[StreamRun, Cha
 # ---- de-duplication --------------------------------------------------------------------------------
 
 
+FIRST_CAPTURE = "request_key string, page_id bigint, site string, fetched_at timestamp_ntz, received_at timestamp_ntz"
+HORIZON_MS = 30 * 24 * 3600 * 1000
+
+
+def first_capture(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first capture to arrive of a request that is new within the horizon.
+
+    The state is only the time of the latest fetch; once the watermark is past the horizon after
+    it, the request is forgotten."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    first, latest = None, state.get[0] if state.exists else 0
+    known = state.exists and latest + HORIZON_MS > state.getCurrentWatermarkMs()
+    for rows in chunks:
+        latest = max(latest, int(rows["event_ms"].max()))
+        best = rows.sort_values(["received_at", "page_id"]).head(1)
+        if first is None or tuple(best[["received_at", "page_id"]].iloc[0]) < tuple(first[["received_at", "page_id"]].iloc[0]):
+            first = best
+    if not known:
+        yield first[["request_key", "page_id", "site", "fetched_at", "received_at"]]
+    state.update((latest,))
+    state.setTimeoutTimestamp(latest + HORIZON_MS)
+
+
 def stream_capture_dedup(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """The first capture to arrive for each request key, emitted once.
 
-    Each batch is reduced to one row per key, with partial aggregation before the shuffle, so
-    a hot key costs one row per task.  Keys that an earlier batch emitted within ``LATENESS``
-    before are left out; the emitted rows themselves are the state, so a restart finds them,
-    and older ones are no longer read."""
+    Which requests were emitted is keyed state in the checkpoint, so a restart emits nothing again,
+    and requests not fetched for 30 days leave it.  The file sink commits each batch once."""
+    ship(spark)
+    rows = with_request_key(_captures(spark, root)).withColumn("ts", instant("fetched_at")).withWatermark("ts", LATENESS)
+    keyed = rows.select("request_key", "page_id", "site", "fetched_at", "received_at", "ts", F.unix_millis("ts").alias("event_ms"))
+    emitted = keyed.groupBy("request_key").applyInPandasWithState(first_capture, FIRST_CAPTURE, "latest_ms bigint", "append", GroupStateTimeout.EventTimeTimeout)
     run = StreamRun(spark, "capture-dedup", base)
-    log = ChangeLog(spark, run.out)
-    horizon = F.expr(f"INTERVAL {LATENESS}")
-
-    def first_per_key(rows: DataFrame) -> DataFrame:
-        first = F.min_by(F.struct("page_id", "site", "fetched_at", "received_at"), F.struct("received_at", "page_id"))
-        return rows.groupBy("request_key").agg(first.alias("c")).select("request_key", "c.*")
-
-    def write_new(batch: DataFrame, batch_id: int) -> None:
-        new, emitted = first_per_key(batch).persist(), log.rows()
-        if emitted is not None:
-            oldest = new.agg(F.min("fetched_at")).scalar()
-            recent = emitted.filter((F.col("batch_id") < batch_id) & (F.col("fetched_at") >= F.lit(oldest) - horizon))
-            known = recent.select(F.col("request_key").alias("k"), F.col("fetched_at").alias("t"))
-            log.write_batch(new.join(known, (F.col("request_key") == F.col("k")) & (F.col("t") >= F.col("fetched_at") - horizon), "left_anti"), batch_id)
-        else:
-            log.write_batch(new, batch_id)
-        new.unpersist()
-
-    run.run(with_request_key(_captures(spark, root)).writeStream.foreachBatch(write_new))
-    rows = log.rows()
-    if rows is None:
-        return spark.createDataFrame(
-            [], "request_key string, page_id bigint, site string, fetched_at timestamp_ntz, received_at timestamp_ntz"
-        )
-    return first_per_key(rows)
+    run.run(emitted.writeStream.format("parquet").option("path", run.out).outputMode("append"))
+    return spark.read.schema(FIRST_CAPTURE).parquet(run.out)
 
 
 # ---- windowed counts ---------------------------------------------------------------------------------
@@ -148,7 +156,7 @@ def stream_crawl_sessions(spark: SparkSession, root: str, base: str | None = Non
         return spark.createDataFrame([], "site string, session_start timestamp_ntz, last_fetch timestamp_ntz, pages bigint")
     # Complete mode writes the whole result each batch: the newest batch is the answer.
     newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.filter(F.col("batch_id") == newest).select("site", "session_start", "last_fetch", "pages")
+    return rows.filter(F.col("batch_id") == newest).select("site", "session_start", "last_fetch", "pages").distinct()
 
 
 # ---- side tables and snapshots -------------------------------------------------------------------------
@@ -172,15 +180,15 @@ def stream_late_rows(spark: SparkSession, root: str, base: str | None = None, la
 
 
 def stream_latest_snapshot(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Newest successful capture per detail request, merged batch by batch into a
-    snapshot table (batch ``b`` writes delta ``b``, so a replay after a restart rewrites
-    the same delta; each merge costs only its batch)."""
+    """Newest successful capture per detail request and how many it has, as a streaming
+    aggregation: each batch gives only the requests it changed, and an older page that arrives
+    late changes no more than their number."""
     caps = _captures(spark, root).filter((F.col("kind") == "detail") & is_ok() & has_html())
-    rows = with_request_key(caps).select("request_key", "site", "page_id", "fetched_at")
-    run = StreamRun(spark, "latest-snapshot", base)
-    table = SnapshotTable(spark, run.out)
-    run.run(rows.writeStream.outputMode("append").foreachBatch(lambda df, b: table.merge(df, delta=b)))
-    return table.read()
+    pages = _unique_pages(with_request_key(caps).select("request_key", "site", "page_id", "fetched_at"))
+    newest = F.max_by(F.struct("site", "page_id", "fetched_at"), F.struct("fetched_at", "page_id")).alias("r")
+    agg = pages.groupBy("request_key").agg(newest, F.count(F.lit(1)).alias("captures"))
+    _, log = _changelog_run(spark, "latest-snapshot", base, agg.select("request_key", "r.*", "captures"))
+    return log.latest(["request_key"], "request_key string, site string, page_id bigint, fetched_at timestamp_ntz, captures bigint")
 
 
 def stream_pending_requests(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -214,8 +222,8 @@ def stream_pending_requests(spark: SparkSession, root: str, base: str | None = N
 
 def stream_directory(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Extract directory records of all six sites as captured pages arrive, appending
-    each batch's records to a batch folder (replays overwrite their own folder).  The
-    result numbers the records per site, as the batch export does."""
+    each batch's records to a batch folder.  The result numbers the records per site, each once,
+    as the batch export does."""
     run = StreamRun(spark, "directory", base)
     log = ChangeLog(spark, run.out)
 

@@ -1,9 +1,9 @@
 """Sinks for incremental jobs: a per-batch change log and a runner for bounded streams.
 
 Stateful streaming aggregations emit, per micro-batch, the rows whose state changed
-(update mode).  ``ChangeLog`` writes each batch to its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a restart replaces itself rather than appending
-twice; the current table is the newest emitted row per key.
+(update mode).  ``ChangeLog`` adds each batch to its ``batch_id=<n>`` folder; the current table is the
+newest emitted row per key.  A batch replayed after a restart gives the same rows again,
+which changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ class ChangeLog:
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{self.path}/batch_id={batch_id}")
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm

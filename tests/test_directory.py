@@ -3,6 +3,7 @@ rows (all names, numbers and addresses here are made up)."""
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -19,14 +20,22 @@ def specialties(spark, *rows):
     return spark.createDataFrame(list(rows), "site string, PhysicianPrimaryID string, SpecialtyName string")
 
 
-def test_site_without_records_replaces_its_earlier_rows(spark, tmp_path):
-    path = str(tmp_path / "specialities")
-    first = specialties(spark, ("bremen", "1", 'a, "b"'), ("berlin", "2", "two\nlines"), ("berlin", "3", None))
-    CSV.write_csv(first, path, SPECIALTIES, ["bremen", "berlin", "hamburg"], CSV.new_run())
-    assert {tuple(r) for r in CSV.read_csv_table(spark, path, SPECIALTIES).collect()} == {tuple(r) for r in first.collect()}
-    CSV.write_csv(specialties(spark), path, SPECIALTIES, ["bremen"], CSV.new_run())
-    left = CSV.read_csv_table(spark, path, SPECIALTIES).collect()
-    assert {(r.site, r.PhysicianPrimaryID) for r in left} == {("berlin", "2"), ("berlin", "3")}
+def test_new_export_has_only_the_newest_rows_of_a_site(spark, tmp_path):
+    """Read by Python's own CSV reader, in every folder of the export."""
+    first = specialties(spark, ("bremen", "1", 'a, "b"'), ("berlin", "2", "two\nlines"), ("berlin", "3", None), ("hamburg", "4", "x"))
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    CSV.write_directory({"specialities": first}, old)
+    assert {tuple(r) for r in CSV.read_directory(spark, old)["specialities"].collect()} == {tuple(r) for r in first.collect()}
+    again = specialties(spark, ("hamburg", "5", "y"))
+    CSV.write_directory(CSV.with_new_sites({"specialities": CSV.read_directory(spark, old)["specialities"]}, {"specialities": again}, ["bremen", "hamburg"]), new)
+    found = set()
+    for file in Path(new).glob("specialities/site=*/*.csv"):
+        with file.open(newline="") as f:
+            found |= {(file.parent.name, *r.values()) for r in csv.DictReader(f)}
+    assert found == {("site=berlin", "2", "two\nlines"), ("site=berlin", "3", ""), ("site=hamburg", "5", "y")}
+    nothing = str(tmp_path / "nothing")
+    CSV.write_directory({"specialities": specialties(spark)}, nothing)
+    assert CSV.read_directory(spark, nothing)["specialities"].count() == 0
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):

@@ -87,18 +87,10 @@ def test_assign_ids_is_gap_free_and_order_free(spark):
 
 
 def test_split_address(spark):
-    got = one(spark, C.split_address("s"), " 04000 Bad Teststadt ")
-    assert (got.postal_code, got.city) == ("04000", "Bad Teststadt")
-    got = one(spark, C.split_address("s"), "Teststadt")
-    assert (got.postal_code, got.city) == (None, "Teststadt")
-
-
-def test_collect_ordered(spark):
-    from praxisgrid.operators.pages import collect_ordered
-
-    df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (2, 5, "z"), (1, 3, "c")], "k int, pos int, v string")
-    got = {r.k: r.v for r in collect_ordered(df, ["k"], "pos", "v").collect()}
-    assert got == {1: ["a", "b", "c"], 2: ["z"]}
+    split = lambda town: tuple(spark.range(1).select(C.split_address(F.array(F.lit(" Am\u00a0 Test  1"), F.lit(town))).alias("v")).first().v)
+    assert split(" 04000  Bad Teststadt ") == ("Am Test 1", "04000", "Bad Teststadt")
+    assert split("Teststadt") == ("Am Test 1", None, "Teststadt")
+    assert split("040001 Teststadt") == ("Am Test 1", None, "040001 Teststadt")
 
 
 def test_build_requests(spark):
@@ -112,16 +104,22 @@ def test_build_requests(spark):
     assert post.body == "Fachgebiet=Kinder-+und+Jugendmedizin&Stadtteil=Mitte+S%C3%BCd"
 
 
-def test_link_cache_is_written_once_and_reused(spark):
-    import tempfile
+def test_link_file_is_one_object_and_written_once(spark, tmp_path):
+    import json
+
+    path, schema = str(tmp_path / "links"), "cache_key string, stats string, link string"
+    lookups.write_links(spark.createDataFrame([("1-80012", "3 Treffer", "https://x.example/s?p=1"), ("2-80013", None, "y")], schema), path)
+    saved = json.loads("".join(p.read_text() for p in (tmp_path / "links").glob("part-*")))
+    assert saved["1-80012"] == {"stats": "3 Treffer", "link": "https://x.example/s?p=1"}
+    lookups.write_links(spark.createDataFrame([("9-99999", None, "z")], schema), path)
+    again = lookups.read_links(spark, path)
+    assert sorted((r.cache_key, r.seq, r.postal_code, r.hits) for r in lookups.cached_search_links(again).collect()) == [("1-80012", 1, "80012", 3), ("2-80013", 2, "80013", None)]
+
 
-    path = tempfile.mkdtemp(prefix="links-") + "/cache"
-    first = spark.createDataFrame([("1-80012", "3 Treffer", "https://x.example/s?p=1")], lookups.LINK_CACHE_SCHEMA)
-    other = spark.createDataFrame([("9-99999", None, "https://x.example/s?p=9")], lookups.LINK_CACHE_SCHEMA)
-    assert [tuple(r) for r in lookups.save_link_cache(first, path).collect()] == [("1-80012", "3 Treffer", "https://x.example/s?p=1")]
-    again = lookups.save_link_cache(other, path)
-    assert [r.cache_key for r in again.collect()] == ["1-80012"]
-    assert [r.hits for r in lookups.cached_search_links(again).collect()] == [3]
+def test_last_line_of_a_lookup_file_wins(spark, tmp_path):
+    (tmp_path / "codes.csv").write_text("\ufeff80012,1,Old\r\n\n# comment\n80013,\"a, b\"\n80012,2,New\n", newline="")
+    got = {r.postal_code: (r.field_values, r.line_no) for r in lookups.read_lookup_file(spark, str(tmp_path / "codes.csv")).collect()}
+    assert got == {"80012": (["2", "New"], 5), "# comment": ([], 3), "80013": (["a, b"], 4)}
 
 
 def test_csv_line_that_starts_with_a_comma(spark):

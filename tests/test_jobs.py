@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from praxisgrid.functions.urls import request_key_sql
-from praxisgrid.operators.snapshot import SnapshotTable
 from praxisgrid.plans import crawl, directory, discovery, extraction, similarity, snapshots
 from praxisgrid.sources import directory_csv as CSV
 from praxisgrid.streaming import jobs
@@ -165,25 +164,18 @@ def test_assign_record_ids_law(spark, data_root):
         assert [g for _, g in items] == list(range(1, len(items) + 1))
 
 
-def test_snapshot_merge_is_idempotent_and_split_free(spark, duck, data_root):
+def test_snapshot_merge_is_idempotent_and_split_free(spark, duck, data_root, tmp_path):
     from praxisgrid.sources.tables import captures
 
     rows = snapshots.detail_rows(captures(spark, data_root))
     cut = rows.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
-    whole = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-"))
-    whole.merge(rows)
-    once = rows_of(whole.read())
-    whole.merge(rows)
-    assert rows_of(whole.read()) == once
-    split = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-"))
-    split.merge(rows.filter(F.col("fetched_at") > cut))
-    split.merge(rows.filter(F.col("fetched_at") <= cut))
-    assert rows_of(split.read()) == once
-    assert once == sql_rows(duck, snapshots.LATEST_DETAIL_SNAPSHOT_SQL, whole.read().columns)
-    split.compact()
-    assert rows_of(split.read()) == once
-    split.merge(rows.limit(50))
-    assert rows_of(split.read()) == once
+    path = lambda k: str(tmp_path / str(k))
+    whole = snapshots.merge_pages(rows, path(1))
+    once = rows_of(whole)
+    assert once == sql_rows(duck, snapshots.LATEST_DETAIL_SNAPSHOT_SQL, whole.columns)
+    assert rows_of(snapshots.merge_pages(rows, path(2), path(1))) == once
+    snapshots.merge_pages(rows.filter(F.col("fetched_at") > cut), path(3))
+    assert rows_of(snapshots.merge_pages(rows.filter(F.col("fetched_at") <= cut), path(4), path(3))) == once
 
 
 @pytest.mark.parametrize(
@@ -207,25 +199,58 @@ def test_stream_matches_sql_and_survives_restart(spark, duck, data_root, job, sq
     assert rows_of(again) == want
 
 
-def test_each_request_is_emitted_once_over_batches_and_restarts(spark, duck, data_root, tmp_path):
+@pytest.fixture
+def in_three_batches(spark, data_root, tmp_path):
+    """Runs a job over captures that arrive in three files, with a restart after the second."""
     cap = spark.read.parquet(f"{data_root}/captures.parquet")
     order = sorted(r[0] for r in cap.select("received_at").distinct().collect())
     lower, upper = order[len(order) // 3], order[2 * len(order) // 3]
     at = F.col("received_at")
     parts = [cap.filter(at < lower), cap.filter((at >= lower) & (at < upper)), cap.filter(at >= upper)]
-    base = str(tmp_path / "run")
-    spark.conf.set(jobs.FILES_PER_TRIGGER, "1")
-    try:
+    spark.read.parquet(f"{data_root}/crawl_requests.parquet").write.parquet(f"{tmp_path}/crawl_requests.parquet")
+
+    def run(job):
         for k, part in enumerate(parts):
             part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/captures.parquet")
             if k:
-                result = jobs.stream_capture_dedup(spark, str(tmp_path), base=base)
+                result = job(spark, str(tmp_path), base=str(tmp_path / "run"))
+        return result
+
+    spark.conf.set(jobs.FILES_PER_TRIGGER, "1")
+    yield run
+    spark.conf.unset(jobs.FILES_PER_TRIGGER)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (jobs.stream_capture_dedup, jobs.FIRST_CAPTURE_PER_REQUEST_SQL),
+        (jobs.stream_pages_per_hour, jobs.PAGES_PER_HOUR_SQL),
+        (jobs.stream_crawl_sessions, jobs.CRAWL_SESSIONS_SQL),
+        (jobs.stream_pending_requests, jobs.PENDING_REQUESTS_SQL),
+        (jobs.stream_latest_snapshot, snapshots.LATEST_DETAIL_SNAPSHOT_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_stream_over_batches_and_a_restart(duck, in_three_batches, job, sql):
+    result = in_three_batches(job)
+    assert rows_of(result) == sql_rows(duck, sql, result.columns)
+
+
+def test_requests_are_forgotten_after_the_horizon(spark, tmp_path):
+    """A request fetched again after two months is new, and the state no longer holds the first."""
+    fetched = ["2026-01-01 00:00:00", "2026-01-20 00:00:00", "2026-03-25 00:00:00", "2026-03-26 00:00:00", "2026-03-27 00:00:00"]
+    urls = ["a", "a", "b", "a", "a"]
+    spark.conf.set(jobs.FILES_PER_TRIGGER, "1")
+    try:
+        for k, (url, at) in enumerate(zip(urls, fetched, strict=True)):
+            row = spark.createDataFrame([(k, url, at)], "page_id long, url string, at string")
+            row = row.selectExpr("page_id", "'x' site", "'list' kind", "'GET' method", "concat('https://x.example/', url) url", "cast(at as timestamp_ntz) fetched_at", "cast(at as timestamp_ntz) received_at")
+            row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/captures.parquet")
+            result = jobs.stream_capture_dedup(spark, str(tmp_path), base=str(tmp_path / "run"))
     finally:
         spark.conf.unset(jobs.FILES_PER_TRIGGER)
-    assert rows_of(result) == sql_rows(duck, jobs.FIRST_CAPTURE_PER_REQUEST_SQL, result.columns)
-    emitted = spark.read.parquet(f"{base}/out")
-    assert emitted.select("batch_id").distinct().count() == 3
-    assert emitted.count() == result.count()
+    assert sorted(r.page_id for r in result.collect()) == [0, 2, 3]
 
 
 def test_stream_directory_matches_batch(spark, data_root):
@@ -246,12 +271,9 @@ def test_csv_round_trip_and_one_site_rewrite(spark, data_root):
         return sorted(tuple(blank.get(v, v) if isinstance(v, str) else v for v in r) for r in rows)
 
     assert norm(back["physicians"].collect()) == norm(phys.collect())
-    before = {(r.table, r.site): r.run for r in CSV.site_runs(spark, out).collect()}
-    directory.export_directory(spark, data_root, out, sites=["bremen"])
-    after = {(r.table, r.site): r.run for r in CSV.site_runs(spark, out).collect()}
-    changed = {k for k in after if after[k] != before.get(k)}
-    assert changed == {("physicians", "bremen"), ("specialities", "bremen"), ("locations", "bremen")}
-    assert norm(CSV.read_directory(spark, out)["physicians"].collect()) == norm(phys.collect())
+    again = tempfile.mkdtemp(prefix="csv-") + "/dir"
+    directory.export_directory(spark, data_root, again, sites=["bremen"], earlier=out)
+    assert norm(CSV.read_directory(spark, again)["physicians"].collect()) == norm(phys.collect())
 
 
 def test_load_captures_partition(spark, duck, data_root):
