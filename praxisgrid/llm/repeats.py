@@ -143,7 +143,6 @@ def split_crowds(suffixes: DataFrame) -> DataFrame:
     """``(k1, k2, at, starts)`` as the sort gives them, for sampled strings that occur too often
     for one task.  Counts are combined before they are shuffled, and no string's suffixes ever
     come together."""
-    suffixes = materialize(suffixes)
     key = ["name", "first", "core1", "core2"]
 
     def repeated(ranges: DataFrame, width: int) -> DataFrame:
@@ -216,20 +215,19 @@ def remove_repeats(df: DataFrame, crowd: int = CROWD) -> DataFrame:
     # Where kinds of surroundings differ, one suffix stands for all copies of its kind.
     crowds, kinds = kinds.filter("crowded"), kinds.filter("not crowded")
     unsettled = kinds.groupBy("name").agg(occurs, F.min("n").alias("least")).filter("n > 1 and least = 1").select("name")
-    suffixes = kinds.join(unsettled, "name").select("first.*", "name")
+    some = kinds.join(unsettled, "name").select("first.*", "name", "crowded").unionByName(crowds.select("first.*", "name", "crowded"))
 
     def cut_out(c: dict[str, list]) -> dict[str, pa.Array]:
-        out = [(k1, k2, m["at"], m["name"], *around(t, m["at"])) for k1, k2, t, marks in zip(c["k1"], c["k2"], c["text"], c["marks"], strict=True) for m in marks]
-        types = [pa.int64()] * 4 + [pa.binary()] * 2
-        return {n: pa.array(x, t) for n, x, t in zip(("k1", "k2", "at", "name", "before", "after"), zip(*out, strict=True), types, strict=True)}
-
-    def surrounded(some: DataFrame) -> DataFrame:
-        by_text = some.groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "name")).alias("marks"))
-        return map_rows(keyed.join(by_text, ["k1", "k2"]).select("k1", "k2", "text", "marks"), cut_out, "k1 long, k2 long, at long, name long, before binary, after binary", 200)
-
-    if not again.filter("crowded").isEmpty():
-        found = found.unionByName(split_crowds(surrounded(crowds.select("first.*", "name"))))
-    partly = surrounded(suffixes).repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets, "k1 long, k2 long, at long, starts binary")
+        out = [(k1, k2, m["at"], m["name"], m["crowded"], *around(t, m["at"])) for k1, k2, t, marks in zip(c["k1"], c["k2"], c["text"], c["marks"], strict=True) for m in marks]
+        types = [pa.int64()] * 4 + [pa.bool_()] + [pa.binary()] * 2
+        return {n: pa.array(x, t) for n, x, t in zip(("k1", "k2", "at", "name", "crowded", "before", "after"), zip(*out, strict=True), types, strict=True)}
+
+    # Texts move once for all suffixes, and once more at the end for what is removed.
+    by_text = some.groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "name", "crowded")).alias("marks"))
+    suffixes = materialize(map_rows(keyed.join(by_text, ["k1", "k2"]).select("k1", "k2", "text", "marks"), cut_out, "k1 long, k2 long, at long, name long, crowded boolean, before binary, after binary", 200))
+    if not names.filter("crowded").isEmpty():
+        found = found.unionByName(split_crowds(suffixes.filter("crowded").drop("crowded")))
+    partly = suffixes.filter("not crowded").drop("crowded").repartition("name").sortWithinPartitions("name").mapInArrow(_sorted_buckets, "k1 long, k2 long, at long, starts binary")
     marks = found.unionByName(partly).groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
 
     def clean(c: dict[str, list]) -> dict[str, list]:
