@@ -5,12 +5,14 @@ keyed surrogate of the same kind and format: letters stay letters of their scrip
 digits digits, hexadecimal strings hexadecimal, IP addresses valid, card numbers keep their
 check digit, and first names their gender.  The replacement permutes all strings of one
 format, so different originals never share a surrogate, and the same original has the same
-one everywhere.  A check over all distinct originals finds surrogates that are somebody's
+one everywhere.  Where a text gives a name with a title, its parts are replaced in all of that
+text, with or without a title.  A check over all distinct originals finds surrogates that are somebody's
 real value; their originals get others, drawn again until every one is free.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -20,7 +22,9 @@ from pyspark.sql import functions as F
 from ..session import fresh_dir
 from .common import documents
 
-KEY = "surrogates"
+#: Session setting with the key of the surrogates.  Who has it can undo them, so it has no default:
+#: without it, each run draws a key of its own and forgets it.
+KEY_SETTING = "praxisgrid.surrogates.key"
 #: Draws after which surrogates grow longer, where their format allows it.
 SAME_LENGTH = 2
 #: Draws after which a format counts as full, which is an error.
@@ -44,7 +48,7 @@ PERSONAL = "|".join(PATTERNS)
 HINT = r"[0-9@]|[=:]|\b" + TITLE
 
 #: Letters change within their line: vowels and consonants of each script and case, digits.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουωάέήίόύώ", "βγδζθκλμνξπρστφχψς", "ΑΕΗΙΟΥΩΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
 HEX = ["0123456789abcdef"]
 FIRST_NAMES = [
     ["Anna", "Maria", "Julia", "Laura", "Sophie", "Emma", "Clara", "Lucia", "Elena", "Marta", "Claire", "Alice", "Mary", "Sarah", "Emily", "Karin"],
@@ -146,7 +150,7 @@ def redrawn(value: Column, key: str, draw: int) -> Column:
     more = max(0, draw - SAME_LENGTH)
     head = F.regexp_extract(value, KEPT, 0)
     rest = F.substring(value, F.length(head) + 1, F.length(value))
-    plain = F.regexp_replace(F.regexp_replace(rest, r"[\p{Lu}&&[^A-ZА-Я]]", "B"), r"[\p{L}&&[^A-Za-zА-Яа-я]]", "b")
+    plain = F.regexp_replace(F.regexp_replace(rest, r"[\p{Lu}&&[^A-ZА-ЯΆ-Ώ]]", "B"), r"[\p{L}&&[^A-Za-zА-Яа-яΆ-ώ]]", "b")
     masked = F.when(rest.rlike(r"[0-9\p{L}]"), plain).otherwise(F.regexp_replace(rest, ".", "b"))
     wider = (
         F.when(head.rlike("^" + TITLE), F.concat(head, plain, F.lit(("ab" * more)[:more])))
@@ -193,13 +197,15 @@ def exceptions(originals: DataFrame, key: str, folder: str) -> DataFrame | None:
     raise ValueError(f"no free surrogates for {left.count()} values: their formats are full")
 
 
-def replace_personal_data(df: DataFrame, key: str = KEY) -> DataFrame:
+def replace_personal_data(df: DataFrame, key: str | None = None) -> DataFrame:
     """``df`` with surrogates for the personal data in ``text``; all other columns and rows stay
-    as they are, and so do null and empty texts.
+    as they are, and so do null and empty texts.  The same ``key`` (by default the one in session
+    setting ``KEY_SETTING``) gives the same surrogates.
 
     Pieces between the finds and the surrogates are put together again, so a text takes time
     in proportion to its length."""
     spark, folder = df.sparkSession, fresh_dir(df.sparkSession, "surrogates")
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
     df.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(found(F.col("text")))).alias("value")).write.parquet(f"{folder}/finds")
     finds = spark.read.schema("text_key long, value string").parquet(f"{folder}/finds")
     others = exceptions(finds.select("value").distinct(), key, folder)
@@ -214,9 +220,32 @@ def replace_personal_data(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def _replaced(text: Column, new: Callable[[Column], Column]) -> Column:
+    pairs = F.transform(found(text), lambda v: F.struct(v.alias("old"), new(v).alias("new")))
+    # Bound by lambdas, finds and names are worked out once and not at each of their uses.
+    named = F.transform(F.array(pairs), lambda p: F.struct(p.alias("pairs"), _name_parts(p).alias("names")))
     between = F.split(text, PERSONAL, -1)
-    replaced = F.array_join(F.zip_with(between, F.transform(found(text), new), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return F.when(F.size(found(text)) > 0, replaced).otherwise(text)
+    whole = F.transform(named, lambda x: F.array_join(F.zip_with(
+        F.when(F.size(x["names"]) > 0, F.transform(between, lambda piece: _renamed(piece, x["names"]))).otherwise(between),
+        x["pairs"],
+        lambda piece, pair: F.concat(piece, F.coalesce(pair["new"], F.lit(""))),
+    ), ""))
+    return F.when(F.size(found(text)) > 0, whole[0]).otherwise(text)
+
+
+def _name_parts(pairs: Column) -> Column:
+    """First and last names in the titled names of a text, with their surrogates."""
+    parts = lambda name: F.split(F.regexp_replace(name, "^" + TITLE, ""), " ")
+    titled = F.filter(pairs, lambda p: p["old"].rlike("^" + TITLE))
+    return F.flatten(F.transform(titled, lambda p: F.zip_with(parts(p["old"]), parts(p["new"]), lambda a, b: F.struct(a.alias("old"), b.alias("new")))))
+
+
+def _renamed(piece: Column, names: Column) -> Column:
+    """A piece of text with all whole words among ``names`` replaced.  Names are letters, hyphens
+    and apostrophes, so they stand for themselves in a pattern."""
+    old = F.transform(names, lambda n: n["old"])
+    pattern = F.concat(F.lit(r"(?<![\p{L}'-])(?:"), F.array_join(old, "|"), F.lit(r")(?![\p{L}-])"))
+    new = F.transform(F.regexp_extract_all(piece, pattern, F.lit(0)), lambda hit: F.get(names, (F.array_position(old, hit) - 1).cast("int"))["new"])
+    return F.array_join(F.zip_with(F.split(piece, pattern, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
 
 
 def replace_in_documents(spark: SparkSession, root: str) -> DataFrame:

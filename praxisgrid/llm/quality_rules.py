@@ -50,7 +50,7 @@ MAX_MARKED = 0.2
 #: Of a line's words, this share may stand before a menu mark.
 MAX_MENU = 0.2
 #: Words that a line may have without any stop or comma.
-MAX_UNSTOPPED = 60
+MAX_UNSTOPPED = 30
 #: Boilerplate lines are short; a longer one is text that mentions the phrase.
 MAX_BOILERPLATE_WORDS = 25
 #: A text may lose this share of its words with the failed lines.
@@ -127,7 +127,9 @@ def judge(df: DataFrame) -> DataFrame:
 
 def good_texts(df: DataFrame) -> DataFrame:
     """The rows of ``df`` that the rules keep, their texts without the lines that failed and
-    ``n_chars`` to match; other columns stay."""
+    ``n_chars`` to match; other columns stay.
+
+    Null and short texts go, repeated rows are judged alike, and an empty table stays empty."""
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
     row = F.struct(*[(new[c] if c in new else F.col("other").getField(c)).alias(c) for c in df.columns])
     # Not a filter: that would be pushed below the counts and work them out again and again.

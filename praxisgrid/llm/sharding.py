@@ -41,17 +41,20 @@ def communication_matrix(groups: list[int], shards: int, seed: int) -> np.ndarra
 
 
 def _hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
-    """numpy's sampler takes populations below 1e9; beyond, the normal limit is exact to
-    far less than a row in a million, and is held to the possible range."""
-    if n == 0 or good == 0:
-        return 0
-    if bad == 0:
-        return n
-    if max(good, bad) < 10**9:
-        return int(draw.hypergeometric(good, bad, n))
-    all_, p = good + bad, good / (good + bad)
-    sd = (n * p * (1 - p) * (all_ - n) / (all_ - 1)) ** 0.5
-    return int(min(max(round(draw.normal(n * p, sd)), n - bad, 0), n, good))
+    """How many of ``n`` rows drawn out of ``good + bad`` are good.
+
+    The distribution is summed outward from its most likely value, each probability following
+    from the one beside it, and inverted; so populations may have any size.  Values more than 12
+    standard deviations away are left out: no double can hold their share."""
+    low, high = max(0, n - bad), min(n, good)
+    mode = min(max((n + 1) * (good + 1) // (good + bad + 2), low), high)
+    reach = 40 + int(12 * (n * (good / max(good + bad, 1)) * (bad / max(good + bad, 1))) ** 0.5)
+    first, last = max(low, mode - reach), min(high, mode + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    ratio = (good - k) * (n - k) / ((k + 1) * (bad - n + k + 1))  # of the next value's share to this one's
+    below, above = ratio[: mode - first], ratio[mode - first :]
+    share = np.concatenate([np.cumprod(1 / below[::-1])[::-1], [1.0], np.cumprod(above)]).cumsum()
+    return first + int(np.searchsorted(share, draw.random() * share[-1], side="right"))
 
 
 def shuffle_to_shards(df: DataFrame, shards: int = 8, seed: int = 17) -> DataFrame:

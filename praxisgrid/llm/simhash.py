@@ -246,6 +246,9 @@ def first_of_each_group(df: DataFrame, shingle: int = 3, distance: int = 2) -> D
     (rows without one come last, ties by text) stays, once, with all its columns."""
     groups = near_duplicates(df, shingle, distance)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    kept = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text"))
-    one = df.withColumn("kept_text", F.xxhash64("text")).join(kept.withColumnRenamed("kept_text", "k"), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("kept_text") == F.col("k")), "left_semi")
-    return one.dropDuplicates(["doc_id", "kept_text"]).select(*df.columns)
+    first = groups.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_text"))
+    # All columns travel in one, so none of them can clash with those used here.
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    keyed = rows.select("row", F.col("row.doc_id").alias("own_id"), F.xxhash64("row.text").alias("own_text"))
+    one = keyed.join(first, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_text") == F.col("kept_text")), "left_semi")
+    return one.dropDuplicates(["own_id", "own_text"]).select("row.*")

@@ -167,7 +167,7 @@ def train(rows: list[tuple[int, bytes]], seed: int = 11) -> tuple[Lexicon, Netwo
     draw = np.random.default_rng(seed)
     texts = [(y, words) for y, t in rows if (words := split(t))]
     order = draw.permutation(len(texts))
-    n_aside = len(texts) // 5 if len(texts) >= 500 else 0
+    n_aside = len(texts) // 5
     aside, texts = [texts[k] for k in order[:n_aside]], [texts[k] for k in order[n_aside:]]
     of: dict[bytes, set[bytes]] = {w: word_features(w) for w in {w for _, words in texts for w in words}}
     in_docs = (Counter(), Counter())

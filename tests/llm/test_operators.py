@@ -4,12 +4,14 @@ empty texts, repeated rows and a column whose name clashes with a result's."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from praxisgrid.llm import bpe, mixing, personal_data, quality_classifier, quality_rules, repeats, sharding, simhash, sketches, toxicity
 
@@ -54,6 +56,9 @@ def test_simhash_groups(docs, empty):
         assert {r.component_id for r, x in zip(rows, group, strict=True) if x == g} == {min((i for i in ids if i is not None), default=None)}
     assert simhash.first_of_each_group(docs).count() == len(set(group))
     assert simhash.near_duplicates(empty).count() == 0
+    clashing = docs.withColumns({c: F.lit("own") for c in ("k", "kept_text", "kept_id", "own_id", "row")})
+    kept = simhash.first_of_each_group(clashing).collect()
+    assert len(kept) == len(set(group)) and {(r.k, r.kept_text, r.kept_id, r.own_id, r.row) for r in kept} == {("own",) * 5}
 
 
 def test_crowded_fingerprints_keep_their_links(spark):
@@ -76,6 +81,24 @@ def test_quality_counts(docs, empty):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_line_rules(spark):
+    """For each rule a line that fails it and one like it that passes."""
+    plain = "the cat sat on a mat and looked at us "
+    lines = {
+        "symbols": ("buy now!! cheap## offer$$ today", "buy it now, cheap offer today!!"),
+        "navigation": ("Home > News > Sport > Football", "We went home > and then to sport and football again"),
+        "no stops": (plain * 4, plain * 4 + "."),
+        "boilerplate": ("All rights reserved.", "All rights are kept by them."),
+    }
+    rows = [(rule, k, line) for rule, pair in lines.items() for k, line in enumerate(pair)]
+    df = spark.createDataFrame(rows, "rule string, k int, line string").withColumn("fault", quality_rules.line_fault(F.col("line"), F.size(quality_rules.words_of(F.col("line")))))
+    assert {(r.rule, r.k): r.fault for r in df.collect()} == {(rule, k): None if k else rule for rule in lines for k in (0, 1)}
+    word = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    unstopped = "\n".join(" ".join(word(59 * i + k) for k in range(59)) for i in range(4))
+    texts = spark.createDataFrame([(1, unstopped), (2, unstopped.replace("\n", ".\n")), (3, None)], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality_rules.judge(texts).collect()} == {1: False, 2: True, 3: False}
+
+
 def test_sketches(docs, empty):
     rows = sketches.fingerprint_edits(docs).collect()
     assert len(rows) == len(invented())
@@ -138,6 +161,17 @@ def test_surrogates(spark, docs, empty):
     assert personal_data.replace_personal_data(empty).count() == 0
 
 
+def test_names_are_replaced_in_the_whole_text(spark):
+    """A name given with a title once goes everywhere, into its own script."""
+    # Invented names.
+    texts = ["Frau Anna Muster came. Muster said hello to Anna. Musterhaus stays.", "Dr. Παπάς and Παπάς"]
+    new = [r.text for r in personal_data.replace_personal_data(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), "a key").orderBy("doc_id").collect()]
+    first, last = new[0].split(" ")[1:3]
+    assert new[0] == f"Frau {first} {last} came. {last} said hello to {first}. Musterhaus stays." and not {"Anna", "Muster"} & {first, last}
+    greek = new[1].split(" ")[1]
+    assert new[1] == f"Dr. {greek} and {greek}" and greek != "Παπάς" and all("\u0370" <= c <= "\u03ff" for c in greek)
+
+
 def test_no_surrogate_is_real(spark):
     """Values that no permutation changes, and short formats of which most values are real."""
     # Invented names and credentials.
@@ -183,6 +217,29 @@ def test_shards(docs, empty):
     assert sharding.shuffle_to_shards(empty).count() == 0
 
 
+def test_exact_draws_for_any_population():
+    """Shares of a small population, and the mean of one beyond a billion rows."""
+    draw = np.random.default_rng(3)
+    got = Counter(sharding._hypergeometric(draw, 7, 5, 6) for _ in range(20_000))
+    want = {k: math.comb(7, k) * math.comb(5, 6 - k) / math.comb(12, 6) for k in range(1, 7)}
+    assert set(got) <= set(want) and all(abs(got[k] / 20_000 - p) < 0.02 for k, p in want.items())
+    large = [sharding._hypergeometric(draw, 3 * 10**11, 10**11, 10**6) for _ in range(400)]
+    assert abs(np.mean(large) - 750_000) < 100 and 350 < np.std(large) < 520
+    assert [sharding._hypergeometric(draw, *x) for x in ((0, 5, 3), (5, 0, 3), (5, 5, 0), (4, 4, 8))] == [0, 3, 0, 4]
+    assert sharding.communication_matrix([2 * 10**9, 10**9], 4, 1).sum(axis=0).tolist() == [750_000_000] * 4
+
+
+def test_a_small_sample_is_calibrated(spark, empty):
+    """Forty invented labelled texts are enough to tell two words apart."""
+    draw = random.Random(2)
+    text = lambda bad: " ".join(draw.choices(["one", "two", "three", "four"], k=30) + ["dreadful"] * bad)
+    rows = [(i % 2, text(i % 2)) for i in range(40)]
+    new = spark.createDataFrame([(0, text(0), None), (1, text(1), None), (2, None, None), (3, "", None)], "doc_id long, text string, score string")
+    got = {r.doc_id: r.score for r in toxicity.score(new, spark.createDataFrame(rows, "label int, text string")).collect()}
+    assert got[1] >= 0.5 > got[0] and got[2] == got[3] < 0.5
+    assert toxicity.score(empty, spark.createDataFrame(rows, "label int, text string")).count() == 0
+
+
 def test_long_words_are_read_to_their_end():
     """Text without spaces is one word; each of its n-grams counts, wherever it stands."""
     text = "".join(chr(0x4E00 + k) + "a" * (k % 3) for k in range(200)).encode()
