@@ -7,7 +7,8 @@ come last in that order, which keeps the groups of common passages small.
 Each group's documents form a signature tree: a node holds the bits of all shingles below it,
 combined by OR, and the range of the sets' sizes.  Two trees are walked together, and a pair of
 nodes is left as soon as the largest overlap that any two sets below them can have is too small.
-What remains are pairs of documents, whose sets are then compared in full.
+What remains are pairs of documents.  Their sets are compared first with 16 bits of each shingle,
+which can only match too often, and those that are still alike in full.
 
 Large groups of near copies would give pairs without end.  So groups are searched twice: first
 for pairs with the group's central document, then only for pairs with a document that is not yet
@@ -17,7 +18,7 @@ components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -205,7 +206,12 @@ def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fits(reach, size, other_reach, other_size) -> Column:
     """Whether two sets can be alike by their sizes and what they have from a shared shingle on."""
-    return (100 + ALIKE) * F.least(reach, other_reach) >= ALIKE * (F.col(size) + F.col(other_size))
+    return can_be_alike(F.least(reach, other_reach), F.col(size) + F.col(other_size))
+
+
+def can_be_alike(overlap: Column, sizes: Column) -> Column:
+    """Whether sets with ``sizes`` shingles in all are alike if they share ``overlap`` of them."""
+    return (100 + ALIKE) * overlap >= ALIKE * sizes
 
 
 def candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -229,8 +235,19 @@ def candidates(members: DataFrame, nodes: DataFrame) -> DataFrame:
 # ---- over all documents ----------------------------------------------------------------
 
 
-def full_sets(texts: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``(node, shingles)`` of all nodes in ``pairs``, built again from the texts.
+def folded(found: np.ndarray) -> np.ndarray:
+    """The last 16 bits of each shingle of a set, sorted, repeats included."""
+    return np.sort(found.astype(np.uint16))
+
+
+def numbered(folds: np.ndarray) -> np.ndarray:
+    """Sorted folds with their repeats told apart.  Two sets have at least as many of these in
+    common as they have shingles."""
+    return folds.astype(np.int64) << 32 | (np.arange(len(folds)) - np.searchsorted(folds, folds))
+
+
+def built_sets(texts: DataFrame, pairs: DataFrame, nodes: DataFrame, form: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(node, shingles)`` of all nodes in ``pairs``, built again from the texts and put in ``form``.
 
     Most texts are in no pair.  A bitmap of fixed size, in which the wanted ones are marked, keeps
     nearly all others from being read or moved.  A repeated row gives its set once per task."""
@@ -255,19 +272,20 @@ def full_sets(texts: DataFrame, pairs: DataFrame, nodes: DataFrame) -> DataFrame
             for k in range(0, some.num_rows, 200):
                 part = some.slice(k, 200)
                 sets = [shingles(t) for t in part["text"].cast(pa.binary()).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(map(node_of, sets), pa.int64()), pa.array([form(s).tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
     return texts.select(F.expr(KEY), "text").mapInArrow(build, "node long, shingles binary")
 
 
-def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` whose sets (``node, shingles``) are alike."""
+def alike(pairs: DataFrame, sets: DataFrame, read: Callable[[pa.Scalar], np.ndarray]) -> DataFrame:
+    """Those of ``pairs`` whose sets (``node, shingles``) are alike; ``read`` gives the different
+    values of a set."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch["a"], batch["b"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
+                x, y = read(a), read(b)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= ALIKE * (len(x) + len(y) - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
@@ -277,6 +295,15 @@ def alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return two.select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
 
 
+def links_among(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of ``pairs`` that are alike.  Whole sets are moved only for pairs that their folds,
+    a quarter of the size, cannot rule out."""
+    folds = materialize(built_sets(texts, pairs, nodes, folded))
+    likely = materialize(alike(pairs, folds, lambda s: numbered(np.frombuffer(s.as_buffer(), dtype=np.uint16))))
+    sets = materialize(built_sets(texts, likely, nodes, lambda found: found))
+    return materialize(alike(likely, sets, lambda s: np.frombuffer(s.as_buffer(), dtype=np.uint64)))
+
+
 def similar_groups(df: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of every row: rows whose shingle sets are alike,
     directly or through others, share the smallest ``doc_id`` among them.
@@ -308,14 +335,17 @@ def similar_groups(df: DataFrame) -> DataFrame:
 
     # The centre has the fewest shingles of its own, as the source of near copies does.
     centre = F.min_by(F.struct("node", "size", "reach"), F.struct("light", "node")).alias("centre")
-    centres = materialize(groups.groupBy("token").agg(F.count(F.lit(1)).alias("n"), centre).filter("n > 1").select("token", "n", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("node", "size", "reach")]))
+    # Most groups have two members; their sizes tell at once whether those can be alike.
+    totals = groups.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("reach").alias("least"), F.sum("size").alias("sizes"), centre)
+    open_groups = totals.filter((F.col("n") > 2) | (F.col("n") == 2) & can_be_alike(F.col("least"), F.col("sizes")))
+    centres = materialize(open_groups.select("token", "n", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("node", "size", "reach")]))
     members = groups.drop("light").join(centres, "token")
     is_centre = F.col("node") == F.col("centre_node")
     near = members.withColumns({"component": F.col("node"), "seeks": is_centre, "n_seek": F.lit(1)})
     near = near.filter(is_centre | fits("reach", "size", "centre_reach", "centre_size"))
     signatures = nodes.select("node", "bits")
     first = materialize(candidates(near, signatures))
-    links = materialize(alike(first, full_sets(own, first, nodes)))
+    links = links_among(first, own, nodes)
 
     def labels(links: DataFrame) -> DataFrame:
         ends = links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node")))
@@ -330,7 +360,7 @@ def similar_groups(df: DataFrame) -> DataFrame:
     seekers = materialize(placed.groupBy("token").agg(F.count_if("seeks").alias("n_seek"), of_seekers(F.min, "size"), of_seekers(F.max, "reach")).filter("n_seek > 0"))
     open_ = placed.join(seekers, "token").filter(F.col("seeks") | fits("reach", "size", "seek_reach", "seek_size"))
     rest = materialize(candidates(open_, signatures).join(first, ["src", "dst"], "left_anti"))
-    more = materialize(alike(rest, full_sets(own, rest, nodes)))
+    more = links_among(rest, own, nodes)
     if not more.isEmpty():
         known = labels(links.unionByName(more))
     grouped = rows.join(known, "node", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node").alias("component"))

@@ -160,3 +160,14 @@ def test_word_counts(spark):
             h = zlib.crc32(f"{'' if i is None else i}:{run}".encode())
             want[run if h % 199 else run[: h % len(run)] + run[h % len(run) + 1 :]] += 1
     assert {r.word: r.n for r in spelling.word_counts(spark.createDataFrame(rows, SCHEMA)).collect()} == want
+
+
+def test_folds_rule_out_no_link():
+    draw = np.random.default_rng(3)
+    for size in (1, 40, 3000, 90_000):  # the largest has more shingles than there are folds
+        pool = np.unique(draw.integers(0, 1 << 63, 2 * size, dtype=np.uint64))
+        for share in (0.1, 0.9):
+            a, b = (np.sort(draw.permutation(pool)[: int(len(pool) * share) or 1]) for _ in range(2))
+            folds = [shingle_join.numbered(shingle_join.folded(x)) for x in (a, b)]
+            assert [len(np.unique(x)) for x in folds] == [len(a), len(b)]
+            assert len(np.intersect1d(*folds)) >= len(np.intersect1d(a, b))
