@@ -30,8 +30,8 @@ FACTOR = 1.5
 MOST_PASSES = 2
 BLOCK_WORDS = 128
 SHARDS = 8
-#: Documents of one source that are packed in one go, about; and the most groups of them.
-ROWS_PER_GROUP, MAX_GROUPS = 50_000, 20_000
+#: Groups that each source's documents are dealt into by hash; a group is packed in one go.
+GROUPS = 8192
 
 
 def targets(sizes: Sequence[int], weights: Sequence[float], total: float, passes: float = MOST_PASSES) -> list[float]:
@@ -122,8 +122,7 @@ def pack_and_draw(df: DataFrame, block: int = BLOCK_WORDS, shards: int = SHARDS,
     spark = df.sparkSession
     ship(spark)
     own = df.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    n_groups = min(df.count() // ROWS_PER_GROUP + 1, MAX_GROUPS)
-    keyed = own.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("group", F.pmod(F.xxhash64("order"), F.lit(n_groups)).cast("int"))
+    keyed = own.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn("group", F.pmod(F.xxhash64("order"), F.lit(GROUPS)).cast("int"))
     sums = keyed.groupBy("source", "group").agg(F.sum(F.size(words_of(F.col("text")))).alias("n")).collect()
 
     names = sorted({r["source"] for r in sums}, key=lambda s: (s is None, s or ""))
@@ -149,7 +148,7 @@ def pack_and_draw(df: DataFrame, block: int = BLOCK_WORDS, shards: int = SHARDS,
                         at = begins[here]
                     cuts = list(cut(text.encode(), at, block))
                     size, k = sum(c[2] for c in cuts), place[source]
-                    row_id = (k * MAX_GROUPS + group) << 32 | nth
+                    row_id = (k * GROUPS + group) << 32 | nth
                     out += [(row_id, doc_id, lang, source, k, size, sizes[k], goal[k], *c[:3], c[3].decode()) for c in cuts]
                     at, nth = at + size, nth + 1
                 if out:

@@ -122,6 +122,21 @@ def test_mix_near_targets(docs, empty):
     assert mixing.pack_and_draw(empty).count() == 0
 
 
+def test_mixed_pieces_are_the_texts_cut_at_block_ends(docs):
+    """Against the streams packed anew: pieces of a source in their order, 16 words to a block."""
+    pieces = {(r.row_id, r.first_word): r for r in mixing.pack_and_draw(docs, block=16).collect()}
+    texts, stream = {}, {}
+    for (row, _), r in sorted(pieces.items()):
+        texts[row] = texts.get(row, "") + r.text
+        if r.n_words:
+            at = stream.get(r.source, 0)
+            assert r.block == at // 16 == (at + r.n_words - 1) // 16
+            assert r.n_words == len(r.text.split())
+            stream[r.source] = at + r.n_words
+    assert sorted(texts.values()) == sorted(x[1] or "" for x in invented())
+    assert all(r.source_size == stream[r.source] for r in pieces.values() if r.n_words)
+
+
 def test_targets_stop_at_two_passes():
     assert mixing.targets([10, 1000, 1000], [3, 1, 2], 1500) == [20, pytest.approx(1480 / 3), pytest.approx(2960 / 3)]
 
