@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -139,24 +139,32 @@ def stream_fetch_error_alerts(spark: SparkSession, root: str, base: str | None =
     )
 
 
+GAP = "INTERVAL '30' MINUTE"
+
+
+def sessions(spans: DataFrame) -> DataFrame:
+    """Crawl sessions from the half hours with fetches of each site: a gap of more than 30 minutes
+    between the last fetch of one and the first of the next starts a new session."""
+    in_time = Window.partitionBy("site").orderBy("first_fetch")  # at most 17,568 rows a year for a site
+    opens = F.coalesce(F.col("first_fetch") > F.lag("last_fetch").over(in_time) + F.expr(GAP), F.lit(True))
+    numbered = spans.withColumn("opens", opens.cast("int")).withColumn("session", F.sum("opens").over(in_time))
+    totals = numbered.groupBy("site", "session").agg(F.min("first_fetch").alias("session_start"), F.max("last_fetch").alias("last_fetch"), F.sum("pages").alias("pages"))
+    return totals.drop("session")
+
+
 def stream_crawl_sessions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Per site, crawl sessions separated by more than 30 minutes without a fetch.
 
-    A session window closes 30 minutes after its last fetch (end exclusive), so the gap
-    is widened by one microsecond: a gap of exactly 30 minutes stays in the session."""
+    Fetches within the same half hour always share a session.  So the stream keeps the first and
+    last fetch of each half hour and emits only those that a batch changed; half hours are joined
+    to sessions when the result is read."""
     pages = _unique_pages(_captures(spark, root).select("page_id", "site", "fetched_at"))
-    agg = pages.groupBy("site", F.session_window("ts", "30 minutes 1 microsecond").alias("w")).agg(
-        F.min("fetched_at").alias("session_start"), F.max("fetched_at").alias("last_fetch"), F.count(F.lit(1)).alias("pages")
-    ).select("site", "session_start", "last_fetch", "pages")
-    run = StreamRun(spark, "crawl-sessions", base)
-    log = ChangeLog(spark, run.out)
-    run.run(agg.writeStream.outputMode("complete").foreachBatch(log.write_batch))
-    rows = log.rows()
-    if rows is None:
-        return spark.createDataFrame([], "site string, session_start timestamp_ntz, last_fetch timestamp_ntz, pages bigint")
-    # Complete mode writes the whole result each batch: the newest batch is the answer.
-    newest = rows.agg(F.max("batch_id")).scalar()
-    return rows.filter(F.col("batch_id") == newest).select("site", "session_start", "last_fetch", "pages").distinct()
+    spans = pages.groupBy("site", F.window("ts", "30 minutes").alias("w")).agg(
+        F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"), F.count(F.lit(1)).alias("pages")
+    ).select("site", local(F.col("w.start")).alias("half_hour"), "first_fetch", "last_fetch", "pages")
+    _, log = _changelog_run(spark, "crawl-sessions", base, spans)
+    schema = "site string, half_hour timestamp_ntz, first_fetch timestamp_ntz, last_fetch timestamp_ntz, pages bigint"
+    return sessions(log.latest(["site", "half_hour"], schema))
 
 
 # ---- side tables and snapshots -------------------------------------------------------------------------

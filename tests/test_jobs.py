@@ -253,6 +253,14 @@ def test_requests_are_forgotten_after_the_horizon(spark, tmp_path):
     assert sorted(r.page_id for r in result.collect()) == [0, 2, 3]
 
 
+def test_sessions_end_after_more_than_half_an_hour(spark):
+    at = ["00:10", "00:29", "00:59", "01:29:00.000001", "01:40"]
+    fetched = spark.createDataFrame([(s, f"2026-01-01 {t}") for t in at for s in "ab"], "site string, at string").selectExpr("site", "cast(at as timestamp_ntz) at")
+    spans = fetched.groupBy("site", F.window("at", "30 minutes")).agg(F.min("at").alias("first_fetch"), F.max("at").alias("last_fetch"), F.count("at").alias("pages"))
+    got = sorted((r.site, str(r.session_start)[11:16], str(r.last_fetch)[11:16], r.pages) for r in jobs.sessions(spans).collect())
+    assert got == [(s, *rest) for s in "ab" for rest in (("00:10", "00:59", 3), ("01:29", "01:40", 2))]
+
+
 def test_stream_directory_matches_batch(spark, data_root):
     streamed = jobs.stream_directory(spark, data_root)
     batch = directory.directory(spark, data_root).records
