@@ -334,15 +334,16 @@ def similar_groups(df: DataFrame) -> DataFrame:
     groups = materialize(places.join(nodes.select("node", "size", "light"), "node").select("token", "node", "size", "light", (F.col("size") - F.col("place")).alias("reach")))
 
     # The centre has the fewest shingles of its own, as the source of near copies does.
-    centre = F.min_by(F.struct("node", "size", "reach"), F.struct("light", "node")).alias("centre")
+    centre = F.min(F.struct("light", "node", "size", "reach")).alias("centre")
     # Most groups have two members; their sizes tell at once whether those can be alike.
     totals = groups.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("reach").alias("least"), F.sum("size").alias("sizes"), centre)
     open_groups = totals.filter((F.col("n") > 2) | (F.col("n") == 2) & can_be_alike(F.col("least"), F.col("sizes")))
     centres = materialize(open_groups.select("token", "n", *[F.col(f"centre.{c}").alias(f"centre_{c}") for c in ("node", "size", "reach")]))
-    members = groups.drop("light").join(centres, "token")
     is_centre = F.col("node") == F.col("centre_node")
-    near = members.withColumns({"component": F.col("node"), "seeks": is_centre, "n_seek": F.lit(1)})
-    near = near.filter(is_centre | fits("reach", "size", "centre_reach", "centre_size"))
+    close = (is_centre | fits("reach", "size", "centre_reach", "centre_size")).alias("close")
+    # Stored, as it is read three times below.
+    members = materialize(groups.join(centres, "token").select("token", "node", "size", "reach", "n", "centre_node", close))
+    near = members.filter("close").withColumns({"component": F.col("node"), "seeks": is_centre, "n_seek": F.lit(1)})
     signatures = nodes.select("node", "bits")
     first = materialize(candidates(near, signatures))
     links = links_among(first, own, nodes)
@@ -354,7 +355,7 @@ def similar_groups(df: DataFrame) -> DataFrame:
     # Now whoever is not connected to the centre is compared with the whole group.
     known = labels(links)
     label = lambda c: known.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
-    placed = members.select("token", "node", "size", "reach", "n", "centre_node").join(label("node"), "node", "left").join(label("centre_node"), "centre_node", "left")
+    placed = members.drop("close").join(label("node"), "node", "left").join(label("centre_node"), "centre_node", "left")
     placed = placed.select("token", "node", "size", "reach", "n", F.coalesce("node_component", "node").alias("component"), (F.coalesce("node_component", "node") != F.coalesce("centre_node_component", "centre_node")).alias("seeks"))
     of_seekers = lambda f, c: f(F.when(F.col("seeks"), F.col(c))).alias(f"seek_{c}")
     seekers = materialize(placed.groupBy("token").agg(F.count_if("seeks").alias("n_seek"), of_seekers(F.min, "size"), of_seekers(F.max, "reach")).filter("n_seek > 0"))
