@@ -1,5 +1,6 @@
 """Values of record blocks, read while a page is cut.  All markup here is made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from praxisgrid.functions import markup as M
@@ -39,3 +40,38 @@ def test_list_records_are_not_parsed_once_per_field(spark):
     for spec in (S.BADEN, S.BAYERN):
         plan = S.extract_site(captures, spec)._jdf.queryExecution().analyzed().toString()
         assert "xpath" not in plan
+
+
+def test_records_of_one_outline_are_parsed_once(monkeypatch):
+    def page(names, phone):
+        table = f"<table><tr><td class='tel_td'>Tel.</td><td>{phone}</td></tr></table>"
+        return "<body>" + "".join(f"<div class='r'><b>{n} &amp; Co</b>{table}</div>" for n in names) + "</body>"
+
+    block = M.Block("div", "class", "r")
+    picks = {"name": M.Pick((M.Step("b"),)), "tel": M.Pick((M.Step("td", nth=2),), beside=M.Step("td", "tel_td"))}
+    reader = M.BlockReader(block, picks)
+    assert reader.read(page("ABC", "1")) == [{"name": [f"{n} & Co"], "tel": ["1"]} for n in "ABC"]
+    monkeypatch.setattr(M, "_Repair", None)  # any further parsing would fail
+    assert reader.read(page("WXYZ", "2")) == [{"name": [f"{n} & Co"], "tel": ["2"]} for n in "WXYZ"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<li class='r' id='1'>a<li class='r' id='2'>b<p>c<li class='r'>d",
+        "<div><li class='r' id='1'>a</b>b<!-- x > y -->c</div></li>d<li class='r'>e",
+        "<li class='r'>a<ul><li class='r' id='&auml;'>b</ul>c</li>",
+        "<p><li class='r' id=1>a > b</p>c",
+        "<table><li class='r'>a<td>b</table>c<script>if (a < b) {}</script><li class='r'>d\r\n",
+        "a < b <li class='r'>c",
+        "no record",
+        "",
+    ],
+)
+def test_outlines_give_the_values_of_full_parsing(page):
+    # Damaged markup, made up for this test.
+    block = M.Block("li", "class", "r")
+    picks = {"text": M.Pick((M.Step("li"),)), "p": M.Pick((M.Step("p"),)), "id": M.Pick((M.Step("li", "r"),), attr="id")}
+    reader = M.BlockReader(block, picks)
+    for _ in range(2):
+        assert reader.read(page) == M._page_values(page, block, picks)
