@@ -75,3 +75,17 @@ def test_outlines_give_the_values_of_full_parsing(page):
     reader = M.BlockReader(block, picks)
     for _ in range(2):
         assert reader.read(page) == M._page_values(page, block, picks)
+
+
+def test_repair_works_out_each_closing_rule_once(monkeypatch):
+    page = "<ul><li class='{0}'>{0} &amp; <br>b<li>{0}</ul><!-- {0} > -->"
+    fixed = '<doc><ul><li class="{0}">{0} &amp; <br></br>b</li><li>{0}</li></ul><!-- {0} > --></doc>'
+    assert M.repair(page.format("x")) == fixed.format("x")
+    monkeypatch.setattr(M, "_Repair", None)  # any further parsing would fail
+    assert M.repair(page.format("y")) == fixed.format("y")
+
+
+@pytest.mark.parametrize("page", ["</p>a<p>b<div>c</p></div", "<table><td>a<tr>b<td/>c</table></br>d", "<b><i>a</b>\x01 > b</i>", "<a b=c>d", ""])
+def test_repair_by_known_rules_equals_full_parsing(page):
+    # Damaged markup, made up for this test.
+    assert M.repair(page) == f"<doc>{M._repair_any(page)}</doc>"
