@@ -130,3 +130,23 @@ def test_a_search_that_was_not_served_is_missing(spark, data_root):
     assert new["hamburg"].url.endswith(f"/suche/fstadtteil/{district}") and new["hamburg"].method == "GET"
     assert new["brandenburg"].url == entry.url and "ViewState=" in new["brandenburg"].body
     assert all(r.url and (r.body or r.method == "GET") for r in after)
+
+
+def test_repeated_records_do_not_enlarge_the_graph_of_physicians(spark, monkeypatch):
+    # Records made up for this test.
+    from praxisgrid.operators import graph
+    from praxisgrid.plans.directory import same_physician
+
+    sizes, find = [], graph.connected_components
+
+    def counted(nodes, edges):
+        sizes.append(edges.filter("src != dst").distinct().count())
+        return find(nodes, edges)
+
+    monkeypatch.setattr(graph, "connected_components", counted)
+    rows = [(i, 0, "bremen", "Dr. Anna Beispiel", "Weg 1, 28195 Bremen, Germany", "0421 1, 0421 2", None) for i in range(20)]
+    rows += [(90, 0, "berlin", "Anna Beispiel", None, "04212", "007"), (91, 0, "berlin", None, None, None, None)]
+    df = spark.createDataFrame(rows, "page_id long, record_pos int, site string, full_name string, address string, phone string, lanr string")
+    groups = {(r.cluster_id >> 16, r.records, r.sites) for r in same_physician(df).collect()}
+    assert groups == {(0, 21, 2), (91, 1, 1)}
+    assert sizes[0] <= 6
