@@ -1,6 +1,7 @@
 """Parts of detail pages, read from one parsed page.  All markup here is made up for the tests."""
 
 from praxisgrid.functions import details
+from praxisgrid.operators import discovery as G
 from praxisgrid.operators import pages as P
 from praxisgrid.operators import sites as S
 
@@ -70,3 +71,9 @@ def test_detail_pages_are_not_parsed_once_per_field(spark):
     for spec in S.SITES.values():
         plan = S.extract_site(captures, spec)._jdf.queryExecution().analyzed().toString()
         assert "xpath" not in plan
+
+
+def test_next_pages_are_read_without_sending_pages_back(spark):
+    captures = spark.createDataFrame([], "page_id long, site string, kind string, url string, status int, html string")
+    for query in (G.next_page_baden, G.next_page_bayern):
+        assert "xpath" not in query(captures)._jdf.queryExecution().analyzed().toString()
