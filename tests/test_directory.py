@@ -150,3 +150,9 @@ def test_repeated_records_do_not_enlarge_the_graph_of_physicians(spark, monkeypa
     groups = {(r.cluster_id >> 16, r.records, r.sites) for r in same_physician(df).collect()}
     assert groups == {(0, 21, 2), (91, 1, 1)}
     assert sizes[0] <= 6
+
+
+def test_keys_of_a_single_record_stay_out_of_the_graph(spark):
+    held = [(1, 1), (1, 5), (1, 6), (2, 2), (2, 6), (3, 3), (3, 7), (4, 4), (4, 2)]
+    found = directory.linked_keys(spark.createDataFrame(held, "src long, key long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (4, 1)]
