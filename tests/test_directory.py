@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from praxisgrid.operators import graph, similarity
+from praxisgrid.operators import graph, similarity, sites
 from praxisgrid.plans import directory, discovery
 from praxisgrid.sources import directory_csv as CSV
 from praxisgrid.sources.tables import captures, is_ok
@@ -156,3 +156,12 @@ def test_keys_of_a_single_record_stay_out_of_the_graph(spark):
     held = [(1, 1), (1, 5), (1, 6), (2, 2), (2, 6), (3, 3), (3, 7), (4, 4), (4, 2)]
     found = directory.linked_keys(spark.createDataFrame(held, "src long, key long"))
     assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (4, 1)]
+
+
+def test_rows_are_sorted_once_to_drop_copies(spark):
+    """Before the shuffle, sorting would cost as much again and find hardly any copy."""
+    rows = spark.createDataFrame([(1, 0, "a"), (1, 0, "a"), (1, 1, "b")], "page_id long, record_pos int, name string")
+    once = sites.one_per_record(rows)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    assert sorted(map(tuple, once.collect())) == [(1, 0, "a"), (1, 1, "b")]
