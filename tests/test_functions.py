@@ -135,3 +135,13 @@ def test_postal_code_next_to_a_house_number(spark):
     assert one(spark, postal_code("s"), "Testweg 620000 Hamburg, Germany") == "20000"
     assert one(spark, postal_code("s"), "Testweg 6, 10115 Berlin, Germany") == "10115"
     assert one(spark, postal_code("s"), "Testweg 6") is None
+
+
+def test_all_white_space_is_cut_off_the_ends(spark):
+    """The same characters as Python's ``strip``, whatever stands inside."""
+    white = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    rows = [white + "a" + white + "b" + white, white, "", "a  \x0b b\x0cc d", "ä\u200b ", None]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, s string")
+    got = df.orderBy("i").select(T.strip_ws("s"), T.clean_text("s")).collect()
+    assert [r[0] for r in got] == [r and r.strip() for r in rows]
+    assert [r[1] for r in got[1:]] == ["", "", "a b c d", "ä\u200b", None]
