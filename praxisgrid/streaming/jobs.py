@@ -73,25 +73,28 @@ FIRST_CAPTURE = "request_key string, page_id bigint, site string, fetched_at tim
 HORIZON_MS = 30 * 24 * 3600 * 1000
 
 
-def first_capture(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first capture to arrive of a request that is new within the horizon.
-
-    The state is only the time of the latest fetch; once the watermark is past the horizon after
-    it, the request is forgotten."""
-    if state.hasTimedOut:
+# Requests share this many groups, since each call of a Python function has a fixed cost.
+REQUEST_GROUPS = 1 << 9
+
+
+def first_captures(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first capture to arrive of each request of a group that is new within the horizon.
+
+    The state holds the requests and the time of their latest fetch; once the watermark is past the
+    horizon after it, a request is forgotten."""
+    oldest = state.getCurrentWatermarkMs() - HORIZON_MS
+    latest = {k: ms for k, ms in zip(*state.get) if ms > oldest} if state.exists else {}
+    if not state.hasTimedOut:
+        rows = pd.concat(chunks).sort_values(["received_at", "page_id"])
+        first = rows.drop_duplicates("request_key")
+        yield first.loc[~first["request_key"].isin(list(latest)), ["request_key", "page_id", "site", "fetched_at", "received_at"]]
+        for k, ms in zip(rows["request_key"], rows["event_ms"].tolist()):
+            latest[k] = max(latest.get(k, 0), ms)
+    if latest:
+        state.update((list(latest), list(latest.values())))
+        state.setTimeoutTimestamp(max(min(latest.values()) + HORIZON_MS, state.getCurrentWatermarkMs() + 1))
+    else:
         state.remove()
-        return
-    first, latest = None, state.get[0] if state.exists else 0
-    known = state.exists and latest + HORIZON_MS > state.getCurrentWatermarkMs()
-    for rows in chunks:
-        latest = max(latest, int(rows["event_ms"].max()))
-        best = rows.sort_values(["received_at", "page_id"]).head(1)
-        if first is None or tuple(best[["received_at", "page_id"]].iloc[0]) < tuple(first[["received_at", "page_id"]].iloc[0]):
-            first = best
-    if not known:
-        yield first[["request_key", "page_id", "site", "fetched_at", "received_at"]]
-    state.update((latest,))
-    state.setTimeoutTimestamp(latest + HORIZON_MS)
 
 
 def stream_capture_dedup(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -102,7 +105,9 @@ def stream_capture_dedup(spark: SparkSession, root: str, base: str | None = None
     ship(spark)
     rows = with_request_key(_captures(spark, root)).withColumn("ts", instant("fetched_at")).withWatermark("ts", LATENESS)
     keyed = rows.select("request_key", "page_id", "site", "fetched_at", "received_at", "ts", F.unix_millis("ts").alias("event_ms"))
-    emitted = keyed.groupBy("request_key").applyInPandasWithState(first_capture, FIRST_CAPTURE, "latest_ms bigint", "append", GroupStateTimeout.EventTimeTimeout)
+    keyed = keyed.withColumn("group", F.pmod(F.xxhash64("request_key"), F.lit(REQUEST_GROUPS)))
+    known = "requests array<string>, latest_ms array<bigint>"
+    emitted = keyed.groupBy("group").applyInPandasWithState(first_captures, FIRST_CAPTURE, known, "append", GroupStateTimeout.EventTimeTimeout)
     run = StreamRun(spark, "capture-dedup", base)
     run.run(emitted.writeStream.format("parquet").option("path", run.out).outputMode("append"))
     return spark.read.schema(FIRST_CAPTURE).parquet(run.out)

@@ -237,6 +237,12 @@ def test_stream_over_batches_and_a_restart(duck, in_three_batches, job, sql):
     assert rows_of(result) == sql_rows(duck, sql, result.columns)
 
 
+def test_requests_that_share_a_group_are_told_apart(duck, in_three_batches, monkeypatch):
+    monkeypatch.setattr(jobs, "REQUEST_GROUPS", 3)
+    result = in_three_batches(jobs.stream_capture_dedup)
+    assert rows_of(result) == sql_rows(duck, jobs.FIRST_CAPTURE_PER_REQUEST_SQL, result.columns)
+
+
 def test_requests_are_forgotten_after_the_horizon(spark, tmp_path):
     """A request fetched again after two months is new, and the state no longer holds the first."""
     fetched = ["2026-01-01 00:00:00", "2026-01-20 00:00:00", "2026-03-25 00:00:00", "2026-03-26 00:00:00", "2026-03-27 00:00:00"]
