@@ -67,10 +67,15 @@ _A = (_RNG.integers(0, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.u
 _C = _RNG.integers(0, 2**63 - 1, size=BANDS * ROWS, dtype=np.int64).astype(np.uint64)
 
 
+# Shingles hashed at a time: every hash function gives a value for each, some 9 KB a shingle.
+_BLOCK = 256
+
+
 def band_keys(hashes: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> list[int]:
     """MinHash signature of one shingle-hash set, folded into one key per band."""
     x = hashes.astype(np.int64).view(np.uint64)
-    sig = (np.multiply.outer(_A, x) + _C[:, None]).min(axis=1).reshape(bands, rows)
+    parts = [(np.multiply.outer(_A, x[i : i + _BLOCK]) + _C[:, None]).min(axis=1) for i in range(0, len(x), _BLOCK)]
+    sig = np.min(parts, axis=0).reshape(bands, rows)
     keys = np.zeros(bands, dtype=np.uint64)
     for j in range(rows):
         keys = keys * np.uint64(1099511628211) + sig[:, j]

@@ -4,8 +4,10 @@ rows (all names, numbers and addresses here are made up)."""
 from __future__ import annotations
 
 import csv
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from praxisgrid.operators import graph, similarity, sites
@@ -165,3 +167,18 @@ def test_rows_are_sorted_once_to_drop_copies(spark):
     plan = once._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1
     assert sorted(map(tuple, once.collect())) == [(1, 0, "a"), (1, 1, "b")]
+
+
+def test_long_pages_take_no_more_memory_to_hash():
+    shingles = np.random.default_rng(1).integers(-(2**63), 2**63 - 1, size=5000, dtype=np.int64)
+    tracemalloc.start()
+    with np.errstate(over="ignore"):
+        keys = similarity.band_keys(shingles)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        least = (np.multiply.outer(similarity._A, shingles.view(np.uint64)) + similarity._C[:, None]).min(axis=1)
+        whole = np.zeros(similarity.BANDS, dtype=np.uint64)
+        for value in least.reshape(similarity.BANDS, similarity.ROWS).T:
+            whole = whole * np.uint64(1099511628211) + value
+    assert keys == whole.view(np.int64).tolist()
+    assert peak < 10_000_000
