@@ -115,7 +115,7 @@ class WordBpe:
                     note(at, (merged, symbol[beyond]))
                 if symbol[left := before[at]] >= 0:
                     note(left, (symbol[left], merged))
-        return [[s for s in symbol[a:b] if s >= 0] for a, b in zip(starts, [*starts[1:], len(symbol)], strict=True)]
+        return [[s for s in symbol[a:b] if s >= 0] for a, b in zip(starts, [*starts, len(symbol)][1:], strict=True)]
 
 
 @cache

@@ -146,6 +146,13 @@ def test_permutation_is_one():
         assert sorted(mixing.permuted(np.arange(n), n, 7)) == list(range(n))
 
 
+def test_bpe_of_a_batch_without_new_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        own = bpe.WordBpe(f.read())
+    first = own.encode_batch(["again and again", ""])
+    assert own.encode_batch(["again and again", ""]) == first and own.encode_batch([""]) == [first[1]]
+
+
 def test_bpe_equals_the_library(docs, empty):
     from tokenizers import Tokenizer
 
